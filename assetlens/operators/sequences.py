@@ -125,3 +125,35 @@ def time_blocks_with_lookahead(
         .withColumn("_home", F.lit(False))
     )
     return home.unionByName(ahead)
+
+
+def running_max_within(
+    df: DataFrame,
+    keys: list[str],
+    order_cols: list[str],
+    value_col: str,
+    out_col: str,
+    time_col: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add ``out_col``: the greatest ``value_col`` over the rows of the same
+    ``keys`` up to and including this one in ``order_cols`` order.
+
+    ``time_col`` (a number, the leading order column) defines the buckets.
+    Within a (key, bucket) this is a running window; the maxima of a key's
+    earlier buckets come from a table with one row per (key, bucket), joined
+    back on the same (key, bucket) partitioning the window already uses.
+    """
+    origin, width = bucket_width(df, time_col, rows_per_bucket)
+    b = df.withColumn("_bucket", bucket_of(F.col(time_col), origin, width))
+    local = (
+        Window.partitionBy(*keys, "_bucket")
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    b = b.withColumn("_local", F.max(value_col).over(local))
+    summary = b.groupBy(*keys, "_bucket").agg(F.max(value_col).alias("_bmax"))
+    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_bucket", F.max("_bmax").over(across).alias("_carry"))
+    joined = b.join(carry, [*keys, "_bucket"], "left")
+    return joined.withColumn(out_col, F.greatest("_local", "_carry")).drop("_bucket", "_local", "_carry")
