@@ -131,19 +131,23 @@ def running_max_within(
     df: DataFrame,
     keys: list[str],
     order_cols: list[str],
-    value_col: str,
-    out_col: str,
+    value_col,
+    out_col,
     time_col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over the rows of the same
     ``keys`` up to and including this one in ``order_cols`` order.
 
-    ``time_col`` (a number, the leading order column) defines the buckets.
-    Within a (key, bucket) this is a running window; the maxima of a key's
-    earlier buckets come from a table with one row per (key, bucket), joined
-    back on the same (key, bucket) partitioning the window already uses.
+    ``value_col`` and ``out_col`` may be lists of the same length to carry
+    several maxima in one pass.  ``time_col`` (a number, the leading order
+    column) defines the buckets.  Within a (key, bucket) this is a running
+    window; the maxima of a key's earlier buckets come from a table with one
+    row per (key, bucket), joined back on the same (key, bucket)
+    partitioning the window already uses.
     """
+    values = [value_col] if isinstance(value_col, str) else list(value_col)
+    outs = [out_col] if isinstance(out_col, str) else list(out_col)
     origin, width = bucket_width(df, time_col, rows_per_bucket)
     b = df.withColumn("_bucket", bucket_of(F.col(time_col), origin, width))
     local = (
@@ -151,9 +155,15 @@ def running_max_within(
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    b = b.withColumn("_local", F.max(value_col).over(local))
-    summary = b.groupBy(*keys, "_bucket").agg(F.max(value_col).alias("_bmax"))
+    for i, v in enumerate(values):
+        b = b.withColumn(f"_local{i}", F.max(v).over(local))
+    summary = b.groupBy(*keys, "_bucket").agg(*[F.max(v).alias(f"_bmax{i}") for i, v in enumerate(values)])
     across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_bucket", F.max("_bmax").over(across).alias("_carry"))
+    carry = summary.select(
+        *keys, "_bucket", *[F.max(f"_bmax{i}").over(across).alias(f"_carry{i}") for i in range(len(values))]
+    )
     joined = b.join(carry, [*keys, "_bucket"], "left")
-    return joined.withColumn(out_col, F.greatest("_local", "_carry")).drop("_bucket", "_local", "_carry")
+    for i, o in enumerate(outs):
+        joined = joined.withColumn(o, F.greatest(f"_local{i}", f"_carry{i}"))
+    return joined.drop("_bucket", *[f"_local{i}" for i in range(len(values))],
+                       *[f"_carry{i}" for i in range(len(values))])

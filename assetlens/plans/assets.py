@@ -123,7 +123,11 @@ def collect_label_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_labeled_scans_rows(scans: DataFrame, ranges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Labeled-scan export rows for parsed scans (located and labeled)."""
     located = geo_ops.geolocate(scans, ranges)
-    labeled = label_ops.collect_label_ids(located, dictionary)
+    return labeled_export(label_ops.collect_label_ids(located, dictionary))
+
+
+def labeled_export(labeled: DataFrame) -> DataFrame:
+    """Export columns of located (``region``) and labeled (``label_id``) scans."""
     return labeled.select(
         "seq",
         "resource_name",

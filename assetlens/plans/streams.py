@@ -82,3 +82,153 @@ def traffic_job_restart(spark: SparkSession, base_dir: str, stop_after: int = 1)
     run_traffic_job(*args, stop_after=stop_after)
     job = run_traffic_job(*args)
     return _firings_out(job.firings()).select("protocol", "window_start", "window_end", "firing", "traffic")
+
+
+def _pattern_run(spark: SparkSession, base_dir: str, name: str):
+    from assetlens.streaming.pattern_jobs import run_message_patterns
+
+    prepare(spark)
+    run = new_run_dir(spark, name)
+    source = land(spark, base_dir, "user_messages", f"{run}/source")
+    return run_message_patterns(spark, source, f"{run}/out", f"{run}/checkpoint")
+
+
+def message_pattern_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole behaviour job: repeat and change matches over the message stream."""
+    return _pattern_run(spark, base_dir, "message-patterns").matches()
+
+
+def stream_repeat_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Banned-word repeats found continuously over the message stream."""
+    return _pattern_run(spark, base_dir, "repeat-patterns").repeats()
+
+
+def stream_change_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adjacent changed messages found continuously over the message stream."""
+    return _pattern_run(spark, base_dir, "change-patterns").changes()
+
+
+def land_together(spark: SparkSession, base_dir: str, tables: list[str], run: str,
+                  parts: int = REPLAY_PARTS) -> dict[str, str]:
+    """Land several line tables cut at common ``received_at`` points, so that
+    batch ``k`` of each covers the same span of arrival time."""
+    from functools import reduce
+
+    from assetlens.sources.replay import land_by_time, time_bounds
+
+    dfs = {t: read_table(spark, base_dir, t) for t in tables}
+    arrivals = reduce(lambda a, b: a.unionByName(b), [df.select("received_at") for df in dfs.values()])
+    bounds = time_bounds(arrivals, parts)
+    folders = {}
+    for t, df in dfs.items():
+        folders[t] = f"{run}/source_{t}"
+        land_by_time(df, folders[t], bounds)
+    return folders
+
+
+def asset_job_inputs(spark: SparkSession, base_dir: str) -> dict:
+    """The stored snapshot, dimension tables and parameters of the asset job."""
+    from assetlens.plans import stages
+
+    return dict(
+        inventory=read_table(spark, base_dir, "asset_inventory"),
+        tasks=read_table(spark, base_dir, "scan_tasks"),
+        ranges=read_table(spark, base_dir, "ip_ranges"),
+        labels_loader=lambda: stages.dictionary(spark, base_dir),
+        blacklist=read_table(spark, base_dir, "ip_blacklist"),
+        now=stages.AS_OF,
+    )
+
+
+def _asset_run(spark: SparkSession, base_dir: str, name: str, feedback: bool = True, restart_after: int | None = None):
+    from assetlens.streaming.asset_jobs import run_asset_scan_job
+
+    prepare(spark)
+    run = new_run_dir(spark, name)
+    src = land_together(spark, base_dir, ["scan_messages", "change_log"], run)
+    args = (spark, src["scan_messages"], src["change_log"], f"{run}/out", f"{run}/checkpoint")
+    inputs = asset_job_inputs(spark, base_dir)
+    if restart_after is not None:
+        run_asset_scan_job(*args, feedback=feedback, stop_after=restart_after, **inputs)
+    return run_asset_scan_job(*args, feedback=feedback, **inputs)
+
+
+def asset_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole asset job over the scan stream; returns every alarm raised."""
+    return _asset_run(spark, base_dir, "asset-job").raised()
+
+
+def asset_job_restart(spark: SparkSession, base_dir: str, stop_after: int = 1) -> DataFrame:
+    """Recovery drill: the asset job interrupted after batch ``stop_after``
+    (the next batch has written, not committed) and restarted; returns the
+    alarms written over both runs."""
+    return _asset_run(spark, base_dir, "asset-restart", restart_after=stop_after).raised()
+
+
+def stream_scan_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms from the scan stream against the inventory kept current by
+    change capture only (the scans' own writes are not fed back)."""
+    return _asset_run(spark, base_dir, "scan-alarms", feedback=False).raised()
+
+
+def stream_route_scans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routes of the scan stream, written to one output per route."""
+    return _asset_run(spark, base_dir, "route-scans").routes()
+
+
+def stream_finish_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The task table after the scan stream's end markers."""
+    return _asset_run(spark, base_dir, "finish-tasks").tasks()
+
+
+def stream_labeled_scans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labeled and located scans appended by the stream."""
+    return _asset_run(spark, base_dir, "labeled-scans").labeled_scans().select(
+        "seq", "device_ip_address", "ip_address_ownership", "label_id", "collect_type"
+    )
+
+
+SYNC_COLUMNS = [
+    "asset_id", "ips", "ip_address", "os_info", "attribution_group", "responsible_person", "is_permitted",
+    "collection_time", "type",
+]
+
+
+def inventory_sync_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current asset table kept from its snapshot and the change stream."""
+    from assetlens import schemas
+    from assetlens.operators.inventory import inventory_by_ip
+    from assetlens.streaming.asset_jobs import run_change_sync
+
+    prepare(spark)
+    run = new_run_dir(spark, "inventory-sync")
+    source = land(spark, base_dir, "change_log", f"{run}/source")
+    snapshot = inventory_by_ip(read_table(spark, base_dir, "asset_inventory"), schemas.INVENTORY_COLUMNS)
+    job = run_change_sync(spark, source, f"{run}/out", f"{run}/checkpoint", database="assetdb",
+                          table="assets_base", row_schema=schemas.INVENTORY, key="ips",
+                          columns=schemas.INVENTORY_COLUMNS, snapshot=snapshot)
+    return job.current().select(*SYNC_COLUMNS)
+
+
+def stream_user_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user table kept current from its change stream, keyed by name."""
+    from assetlens import schemas
+    from assetlens.streaming.asset_jobs import run_change_sync
+
+    prepare(spark)
+    run = new_run_dir(spark, "user-state")
+    source = land(spark, base_dir, "change_log", f"{run}/source")
+    job = run_change_sync(spark, source, f"{run}/out", f"{run}/checkpoint", database="test", table="user",
+                          row_schema=schemas.USER_ROW, key="name", columns=["id", "name"])
+    return job.current().select("name", F.col("id").cast("int").alias("id"))
+
+
+def user_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole lookup job: name lines checked against the user table at arrival."""
+    from assetlens.streaming.asset_jobs import run_user_lookup
+
+    prepare(spark)
+    run = new_run_dir(spark, "user-lookup")
+    src = land_together(spark, base_dir, ["name_lines", "change_log"], run)
+    job = run_user_lookup(spark, src["name_lines"], src["change_log"], f"{run}/out", f"{run}/checkpoint")
+    return job.hits()

@@ -447,3 +447,35 @@ def lookback(dt, days=7):
 
 def close(a, b):
     return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6))
+
+
+def asset_scan_job(base, feedback=True, now_ms="1773014400000"):
+    """Replay changes and scans in arrival order against a mutable inventory."""
+    state = {k: dict(v) for k, v in inventory_by_ip(load(base, "asset_inventory")).items()}
+    bl = {r["ip"] for r in load(base, "ip_blacklist")}
+    dic = dictionary(base)
+    events = [((c["received_at"], 0, c["seq"]), "c", c) for c in changes(base, "assetdb", "assets_base")]
+    events += [((s["received_at"], 1, s["seq"]), "s", s) for s in parsed(base)]
+    applied = set()
+    out = []
+    for _, kind, e in sorted(events, key=lambda x: x[0]):
+        if kind == "c":
+            if e["pos"] in applied:
+                continue
+            applied.add(e["pos"])
+            if e["op"] in ("d", "u") and e["before"] and e["before"].get("ips") is not None:
+                state.pop(e["before"]["ips"], None)
+            if e["op"] in ("r", "c", "u") and e["after"] and e["after"].get("ips") is not None:
+                state[e["after"]["ips"]] = dict(e["after"])
+            continue
+        row = state.get(e["ip"])
+        out += [(e["seq"], e["task_id"], e["ip"], a) for a in alarms_for(e, row, row is not None, bl)]
+        if feedback:
+            labels = ",".join(str(i) for i in label_ids(e, dic))
+            if row is None:
+                row = {"asset_id": e["ip"], "attribution_group": None, "responsible_person": None,
+                       "is_permitted": None}
+            row = dict(row, ips=e["ip"], ip_address=e["ip"], os_info=e["os_info"], collection_time=now_ms,
+                       type=labels)
+            state[e["ip"]] = row
+    return out, state
