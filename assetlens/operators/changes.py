@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from assetlens import schemas
 from assetlens.functions.json import is_json_object
+from assetlens.operators.common import pin_columns
 from assetlens.operators.sequences import running_max_within
 
 KNOWN_OPS = ["r", "c", "u", "d"]
@@ -42,20 +43,22 @@ def parse_envelopes(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``env`` (the envelope with images as JSON text), ``src`` (the
     parsed source block) and ``well_formed`` (line and source are objects)."""
     env = F.from_json(F.col(value_col), _ENVELOPE_TEXT)
-    out = lines.withColumn("env", env).withColumn(
-        "src", F.from_json(F.col("env.source"), schemas.CHANGE_SOURCE)
+    out = pin_columns(lines, env=env, _line_is_object=is_json_object(F.col(value_col)))
+    out = pin_columns(
+        out,
+        src=F.from_json(F.col("env.source"), schemas.CHANGE_SOURCE),
+        _source_is_object=F.coalesce(is_json_object(F.col("env.source")), F.lit(False)),
     )
-    well_formed = is_json_object(F.col(value_col)) & F.coalesce(
-        is_json_object(F.col("env.source")), F.lit(False)
+    return out.withColumn("well_formed", F.col("_line_is_object") & F.col("_source_is_object")).drop(
+        "_source_is_object"
     )
-    return out.withColumn("well_formed", well_formed)
 
 
 def read_changelog(envelopes: DataFrame, database: str, table: str) -> DataFrame:
     """One table's envelopes: ``(seq, received_at, op, before, after, file,
     pos, row, ts_ms)`` with images kept as JSON text."""
     picked = envelopes.filter(
-        is_json_object(F.col("value"))
+        F.col("_line_is_object")
         & (F.col("src.db") == database)
         & (F.col("src.table") == table)
     )
@@ -94,7 +97,7 @@ def normalize_changes(envelopes: DataFrame) -> DataFrame:
 
     kind = F.create_map(*[x for k, v in TYPE_NAMES.items() for x in (F.lit(k), F.lit(v))])
     picked = envelopes.filter(
-        is_json_object(F.col("value")) & F.coalesce(F.col("env.op").isin(KNOWN_OPS), F.lit(False))
+        F.col("_line_is_object") & F.coalesce(F.col("env.op").isin(KNOWN_OPS), F.lit(False))
     )
     return picked.select(
         "seq",

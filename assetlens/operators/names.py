@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 
 from assetlens.functions.text import field, split_fields, strict_int, strip_blanks
 from assetlens.operators.changes import state_as_of
+from assetlens.operators.common import pin_columns
 
 # Suffix of a lookup hit ("information complete").
 KNOWN_SUFFIX = ": 信息完全！"
 
 
 def _parsed_fields(lines: DataFrame, value_col: str) -> DataFrame:
-    fields = split_fields(strip_blanks(F.col(value_col)))
-    value = strict_int(strip_blanks(field(fields, 1)))
-    return lines.withColumn("_fields", fields).withColumn("_value", value).withColumn(
-        "_ok", (F.size("_fields") >= 2) & F.col("_value").isNotNull()
-    )
+    parsed = pin_columns(lines, _fields=split_fields(strip_blanks(F.col(value_col))))
+    parsed = pin_columns(parsed, _value=strict_int(strip_blanks(field(F.col("_fields"), 1))))
+    return parsed.withColumn("_ok", (F.size("_fields") >= 2) & F.col("_value").isNotNull())
 
 
 def parse_with_dead_letters(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None):

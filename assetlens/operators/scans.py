@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from assetlens import schemas
 from assetlens.functions.json import is_json_object, object_keys, parse_components
+from assetlens.operators.common import pin_columns
 
 ROUTE_MARKER = "marker"
 ROUTE_SCAN = "scan"
 ROUTE_INVALID = "invalid"
 
 
-def _route_expr(line, envelope):
-    info_keys = object_keys(envelope["ResourceInfo"])
+def _route_expr(line_is_object, info_keys):
     return (
-        F.when(~is_json_object(line) | info_keys.isNull(), F.lit(ROUTE_INVALID))
+        F.when(~line_is_object | info_keys.isNull(), F.lit(ROUTE_INVALID))
         .when(F.size(info_keys) == 0, F.lit(ROUTE_MARKER))
         .otherwise(F.lit(ROUTE_SCAN))
     )
@@ -37,21 +37,26 @@ def route_scan_messages(lines: DataFrame, value_col: str = "value") -> DataFrame
     Only the shape of ``ResourceInfo`` decides the route.
     """
     line = F.col(value_col)
-    envelope = F.from_json(line, schemas.SCAN_ENVELOPE)
-    routed = lines.withColumn("envelope", envelope)
-    route = _route_expr(line, F.col("envelope"))
-    return routed.withColumn("route", route).withColumn(
-        "task_id", F.when(F.col("route") != ROUTE_INVALID, F.col("envelope.TaskID"))
+    parsed = pin_columns(
+        lines, envelope=F.from_json(line, schemas.SCAN_ENVELOPE), _line_is_object=is_json_object(line)
+    )
+    parsed = pin_columns(parsed, _info_keys=object_keys(F.col("envelope.ResourceInfo")))
+    route = _route_expr(F.col("_line_is_object"), F.col("_info_keys"))
+    return (
+        parsed.withColumn("route", route)
+        .withColumn("task_id", F.when(F.col("route") != ROUTE_INVALID, F.col("envelope.TaskID")))
+        .drop("_line_is_object", "_info_keys")
     )
 
 
 def _parse_payload(routed: DataFrame) -> DataFrame:
     payload = F.from_json(F.col("envelope.ResourceInfo"), schemas.SCAN_PAYLOAD)
-    return (
-        routed.withColumn("payload", payload)
-        .withColumn("open_services", parse_components(F.col("payload.OpenServiceOfPort")))
-        .withColumn("middleware", parse_components(F.col("payload.MessageOrientedMiddleware")))
-        .withColumn("databases", parse_components(F.col("payload.DataBaseInfo")))
+    with_payload = pin_columns(routed, payload=payload)
+    return pin_columns(
+        with_payload,
+        open_services=parse_components(F.col("payload.OpenServiceOfPort")),
+        middleware=parse_components(F.col("payload.MessageOrientedMiddleware")),
+        databases=parse_components(F.col("payload.DataBaseInfo")),
     )
 
 

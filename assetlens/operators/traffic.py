@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetlens.functions.text import field, split_fields, strict_double, strict_long, strip_blanks
+from assetlens.operators.common import pin_columns
 from assetlens.operators.sequences import max_before
 
 ON_TIME, ALLOWED, TOO_LATE = "on_time", "allowed", "too_late"
@@ -28,12 +29,12 @@ def parse_traffic(lines: DataFrame, value_col: str = "value", keep: list[str] |
     ``seq, protocol, traffic, ts_ms, ts``; ``rejects`` keeps the raw line.
     """
     keep = keep or ["seq"]
-    fields = split_fields(F.col(value_col))
-    out = (
-        lines.withColumn("_f", fields)
-        .withColumn("_protocol", strip_blanks(field(F.col("_f"), 0)))
-        .withColumn("_traffic", strict_double(strip_blanks(field(F.col("_f"), 1))))
-        .withColumn("_ts_ms", strict_long(strip_blanks(field(F.col("_f"), 2))))
+    fields = pin_columns(lines, _f=split_fields(F.col(value_col)))
+    out = pin_columns(
+        fields,
+        _protocol=strip_blanks(field(F.col("_f"), 0)),
+        _traffic=strict_double(strip_blanks(field(F.col("_f"), 1))),
+        _ts_ms=strict_long(strip_blanks(field(F.col("_f"), 2))),
     )
     ok = F.coalesce(
         (F.size("_f") >= 3) & F.col("_traffic").isNotNull() & F.col("_ts_ms").isNotNull(), F.lit(False)

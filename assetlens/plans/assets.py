@@ -377,3 +377,13 @@ def task_scan_report(spark: SparkSession, base_dir: str, threshold: int = THRESH
         F.coalesce("alarms", F.lit(0)).cast("bigint").alias("alarms"),
         F.coalesce("markers", F.lit(0)).cast("bigint").alias("markers"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the label dictionary.
+LABEL_DICTIONARY_SQL = """
+SELECT keyword, max(id) AS id, arg_max(label_1, id) AS label_1, arg_max(label_2, id) AS label_2
+FROM (SELECT DISTINCT k.keyword, d.id, d.label_1, d.label_2
+      FROM label_keywords k JOIN label_defs d ON k.label_id = d.id
+      WHERE k.keyword IS NOT NULL)
+GROUP BY keyword
+"""

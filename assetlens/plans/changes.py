@@ -116,3 +116,26 @@ def filter_known_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name records whose name exists in the user table as of their arrival."""
     records, _ = name_records(spark, base_dir)
     return name_ops.filter_known_users(records, user_changes(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) for the name parsing plans.
+_NAME_FIELDS_SQL = r"""
+WITH fields AS (
+    SELECT seq, line,
+           string_split(regexp_replace(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ',+$', ''), ',') AS f
+    FROM name_lines
+),
+parsed AS (
+    SELECT seq, line, len(f) AS n,
+           regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name,
+           regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS v
+    FROM fields
+),
+records AS (
+    SELECT seq, name, TRY_CAST(v AS INTEGER) AS value FROM parsed
+    WHERE n >= 2 AND regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL
+)"""
+
+PARSE_WITH_DEAD_LETTERS_SQL = _NAME_FIELDS_SQL + "\nSELECT seq, name, value FROM records\n"
+
+DEAD_LETTERS_SQL = _NAME_FIELDS_SQL + "\nSELECT seq, line FROM name_lines WHERE seq NOT IN (SELECT seq FROM records)\n"

@@ -103,3 +103,115 @@ def in_order_messages(spark: SparkSession, base_dir: str, delay_ms: int = 0) ->
     return marked.filter(
         F.col("_m").isNull() | (F.col("event_ms") >= F.col("_m") - F.lit(delay_ms))
     ).drop("_m")
+
+
+# Reference SQL (DuckDB dialect) for the traffic and pattern plans, over views
+# named after the stored tables.  Used by the test suite as an independent
+# statement of each plan's result.
+
+_TRAFFIC_FIELDS_SQL = r"""
+fields AS (
+    SELECT seq, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM traffic_logs
+),
+trimmed AS (
+    SELECT seq, line, len(f) AS n,
+           regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS p,
+           regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t,
+           regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS m
+    FROM fields
+),
+typed AS (
+    SELECT seq, line, p AS protocol,
+           CASE WHEN regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(t AS DOUBLE) END AS traffic,
+           CASE WHEN regexp_full_match(m, '[+-]?[0-9]+') THEN TRY_CAST(m AS BIGINT) END AS ts_ms,
+           n
+    FROM trimmed
+),
+events AS (
+    SELECT seq, protocol, traffic, ts_ms FROM typed
+    WHERE n >= 3 AND traffic IS NOT NULL AND ts_ms IS NOT NULL
+)"""
+
+PARSE_TRAFFIC_SQL = "WITH" + _TRAFFIC_FIELDS_SQL + """
+SELECT seq, protocol, traffic, ts_ms, epoch_ms(ts_ms) AS ts FROM events
+"""
+
+TRAFFIC_REJECTS_SQL = "WITH" + _TRAFFIC_FIELDS_SQL + """
+SELECT seq, line FROM traffic_logs WHERE seq NOT IN (SELECT seq FROM events)
+"""
+
+TUMBLING_TRAFFIC_SQL = "WITH" + _TRAFFIC_FIELDS_SQL + """
+SELECT protocol, epoch_ms(floor(ts_ms / 10000)::BIGINT * 10000) AS window_start,
+       epoch_ms(floor(ts_ms / 10000)::BIGINT * 10000 + 10000) AS window_end, sum(traffic) AS traffic
+FROM events GROUP BY 1, 2, 3
+"""
+
+
+def _classes_sql(delay_ms: int, lateness_ms: int) -> str:
+    return "WITH" + _TRAFFIC_FIELDS_SQL + f""",
+marked AS (
+    SELECT *, floor(ts_ms / 10000)::BIGINT * 10000 AS ws,
+           max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+    FROM events
+),
+classes AS (
+    SELECT *, CASE WHEN m IS NULL OR m < ws + 10000 + {delay_ms} THEN 'on_time'
+                   WHEN m < ws + 10000 + {delay_ms} + {lateness_ms} THEN 'allowed'
+                   ELSE 'too_late' END AS class
+    FROM marked
+)"""
+
+
+TRAFFIC_LATENESS_CLASSES_SQL = _classes_sql(0, 2000) + """
+SELECT seq, protocol, epoch_ms(ws) AS window_start, class, m AS max_before_ms FROM classes
+"""
+
+LATE_RECORDS_SQL = _classes_sql(0, 2000) + """
+SELECT seq, protocol, traffic, ts_ms FROM classes WHERE class = 'too_late'
+"""
+
+WATERMARKED_TRAFFIC_SQL = _classes_sql(2000, 0) + """
+SELECT protocol, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_end, sum(traffic) AS traffic
+FROM classes WHERE class = 'on_time' GROUP BY 1, 2, 3
+"""
+
+LATE_WINDOW_UPDATES_SQL = _classes_sql(0, 2000) + """,
+on_time AS (
+    SELECT protocol, ws, sum(traffic) AS total FROM classes WHERE class = 'on_time' GROUP BY 1, 2
+),
+allowed AS (
+    SELECT protocol, ws,
+           row_number() OVER (PARTITION BY protocol, ws ORDER BY seq) AS firing,
+           sum(traffic) OVER (PARTITION BY protocol, ws ORDER BY seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+    FROM classes WHERE class = 'allowed'
+)
+SELECT protocol, epoch_ms(ws) AS window_start, epoch_ms(ws + 10000) AS window_end, 0 AS firing,
+       total AS traffic FROM on_time
+UNION ALL
+SELECT a.protocol, epoch_ms(a.ws), epoch_ms(a.ws + 10000), a.firing, coalesce(o.total, 0) + a.running
+FROM allowed a LEFT JOIN on_time o ON a.protocol = o.protocol AND a.ws = o.ws
+"""
+
+DETECT_REPEATS_SQL = """
+WITH hits AS (
+    SELECT user_id, seq, event_ms,
+           lead(seq, 1) OVER w AS mid_seq, lead(seq, 2) OVER w AS last_seq, lead(event_ms, 2) OVER w AS last_ms
+    FROM user_messages WHERE contains(message, 'TMD')
+    WINDOW w AS (PARTITION BY user_id ORDER BY event_ms, seq)
+)
+SELECT user_id, seq AS first_seq, mid_seq, last_seq, event_ms AS first_ms, last_ms
+FROM hits WHERE last_seq IS NOT NULL AND last_ms - event_ms < 5000
+"""
+
+DETECT_CHANGES_SQL = """
+WITH pairs AS (
+    SELECT user_id, seq, event_ms, message,
+           lead(seq) OVER w AS next_seq, lead(event_ms) OVER w AS next_ms, lead(message) OVER w AS next_msg
+    FROM user_messages
+    WINDOW w AS (PARTITION BY user_id ORDER BY event_ms, seq)
+)
+SELECT user_id, seq AS first_seq, next_seq AS last_seq, event_ms AS first_ms, next_ms AS last_ms
+FROM pairs WHERE next_seq IS NOT NULL AND next_ms - event_ms < 2000 AND message IS DISTINCT FROM next_msg
+"""

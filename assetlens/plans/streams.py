@@ -232,3 +232,32 @@ def user_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     src = land_together(spark, base_dir, ["name_lines", "change_log"], run)
     job = run_user_lookup(spark, src["name_lines"], src["change_log"], f"{run}/out", f"{run}/checkpoint")
     return job.hits()
+
+
+def read_dimension(spark: SparkSession, base_dir: str, refresh_seconds: float = 30 * 60) -> DataFrame:
+    """The label dictionary as a streaming job loads it: read from the label
+    tables, pinned as a version, replaced on each refresh."""
+    from assetlens.plans import stages
+    from assetlens.sources.dimension import Dimension
+    from assetlens.streaming.store import BatchStore
+
+    prepare(spark)
+    run = new_run_dir(spark, "dimension")
+    dim = Dimension(BatchStore(spark, run), "labels", lambda: stages.dictionary(spark, base_dir), refresh_seconds)
+    return dim.current()
+
+
+def polled_inventory_alarms(spark: SparkSession, base_dir: str, poll_seconds: float = 60) -> DataFrame:
+    """Alarms from the scan stream against an inventory re-read every
+    ``poll_seconds`` instead of kept current by change capture."""
+    from assetlens.streaming.asset_jobs import run_polled_inventory_alarms
+
+    prepare(spark)
+    run = new_run_dir(spark, "polled-inventory")
+    source = land(spark, base_dir, "scan_messages", f"{run}/source")
+    job = run_polled_inventory_alarms(
+        spark, source, f"{run}/out", f"{run}/checkpoint",
+        inventory_loader=lambda: read_table(spark, base_dir, "asset_inventory"),
+        blacklist=read_table(spark, base_dir, "ip_blacklist"), poll_seconds=poll_seconds,
+    )
+    return job.raised()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens import schemas
+from assetlens.operators.common import spread
 from assetlens.session import prepare
 
 
@@ -67,5 +68,5 @@ def read_lines(
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         raw = reader.parquet(source)
     else:
-        raw = spark.read.schema(schemas.LINE_SOURCE).parquet(source)
+        raw = spread(spark.read.schema(schemas.LINE_SOURCE).parquet(source))
     return raw.select("seq", "received_at", F.col("line").alias("value"))

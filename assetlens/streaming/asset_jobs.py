@@ -301,3 +301,43 @@ def run_user_lookup(spark: SparkSession, names_source: str, change_source: str,
     job = UserLookupJob(spark, target, stop_after)
     stream = merged_lines(spark, {"names": names_source, "change": change_source}, max_files_per_trigger)
     return _run(job, stream, checkpoint, stop_after)
+
+
+class PolledInventoryAlarmsJob:
+    """Alarms against an inventory re-read on a fixed period.
+
+    The alternative to change capture: every ``poll_seconds`` the stored
+    inventory is read again (a new, pinned version replaces the old one) and
+    scans of later batches are judged against it.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, inventory_loader: Callable[[], DataFrame],
+                 blacklist: DataFrame, threshold: int = alarm_ops.DEFAULT_THRESHOLD, poll_seconds: float = 60,
+                 clock: Callable[[], float] = time.time):
+        self.spark = prepare(spark)
+        self.store = BatchStore(spark, target)
+        self.blacklist, self.threshold = blacklist, threshold
+        columns = inv_ops.ENRICH_COLUMNS + ["asset_id"]
+        self.inventory = Dimension(
+            self.store, "inventory", lambda: inv_ops.inventory_by_ip(inventory_loader(), columns), poll_seconds, clock
+        )
+        self.inventory.current()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        scans = scan_ops.parse_scans(scan_ops.route_scan_messages(batch))
+        judged = alarm_ops.flag_blacklisted(
+            inv_ops.enrich_with_inventory(scans, self.inventory.get(batch_id)), self.blacklist
+        )
+        self.store.append("raised", batch_id, alarm_ops.evaluate_alarms(judged, self.threshold))
+
+    def raised(self) -> DataFrame:
+        return self.store.appended("raised", _schema(self.spark, RAISED))
+
+
+def run_polled_inventory_alarms(spark: SparkSession, scan_source: str, target: str, checkpoint: str, *,
+                                inventory_loader: Callable[[], DataFrame], blacklist: DataFrame,
+                                threshold: int = alarm_ops.DEFAULT_THRESHOLD, poll_seconds: float = 60,
+                                max_files_per_trigger: int = 1) -> PolledInventoryAlarmsJob:
+    job = PolledInventoryAlarmsJob(spark, target, inventory_loader, blacklist, threshold, poll_seconds)
+    stream = read_lines(spark, scan_source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    return _run(job, stream, checkpoint, None)

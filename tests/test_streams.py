@@ -95,3 +95,30 @@ def test_pattern_streams(spark, base):
     kept = brute.in_order(brute.load(base, "user_messages"))
     expect(rows(streams.stream_repeat_patterns(spark, base)), brute.detect_repeats(kept))
     expect(rows(streams.stream_change_patterns(spark, base)), brute.detect_changes(kept))
+
+
+def test_dimension_and_polled_inventory(spark, base):
+    assert rows(streams.read_dimension(spark, base)) == rows(assets.label_dictionary(spark, base))
+    assert rows(streams.polled_inventory_alarms(spark, base)) == rows(assets.evaluate_alarms(spark, base))
+
+
+def test_dimension_refresh_replaces(spark, tmp_path):
+    from assetlens.sources.dimension import Dimension
+    from assetlens.streaming.store import BatchStore
+
+    now = [0.0]
+    versions = [spark.createDataFrame([("a", 1)], "keyword string, id int"),
+                spark.createDataFrame([("b", 2)], "keyword string, id int")]
+    calls = []
+
+    def loader():
+        calls.append(1)
+        return versions[min(len(calls) - 1, 1)]
+
+    dim = Dimension(BatchStore(spark, str(tmp_path)), "d", loader, 1800, clock=lambda: now[0])
+    assert [tuple(r) for r in dim.current().collect()] == [("a", 1)]
+    now[0] = 1799
+    assert [tuple(r) for r in dim.get(0).collect()] == [("a", 1)]
+    now[0] = 1800
+    assert [tuple(r) for r in dim.get(1).collect()] == [("b", 2)]
+    assert len(calls) == 2
