@@ -48,27 +48,30 @@ def previous_within(
     value_cols: list[str],
     out_col: str = "prev",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: a struct of ``value_cols`` of the previous row within
     ``keys`` in ``order_col`` order (null for a key's first row).
 
-    ``order_col`` must be unique within a key.
+    ``order_col`` must be unique within a key.  ``bounds`` is ``(origin,
+    width)`` from :func:`bucket_width`, best computed on the raw source
+    column; by default it is computed on ``df``.
     """
-    origin, width = bucket_width(df, order_col, rows_per_bucket)
+    origin, width = bounds or bucket_width(df, order_col, rows_per_bucket)
     b = df.withColumn("_bucket", bucket_of(F.col(order_col), origin, width))
     values = F.struct(*[F.col(c) for c in value_cols])
     local = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    b = b.withColumn("_local_prev", F.lag(values).over(local))
-    summary = b.groupBy(*keys, "_bucket").agg(
-        F.max(F.struct(F.col(order_col).alias("_o"), values.alias("_v"))).alias("_last")
+    b = b.withColumn("_local_prev", F.lag(values).over(local)).withColumn(
+        "_is_last", F.lead(F.col(order_col)).over(local).isNull()
     )
+    # Each bucket's summary is its last windowed row, so both branches read
+    # one shuffle of the input instead of re-reading and re-parsing it.
+    summary = b.filter("_is_last").select(*keys, "_bucket", values.alias("_v"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
-    summary = summary.select(
-        *keys, "_bucket", F.lag(F.col("_last._v")).over(across).alias("_carry")
-    )
+    summary = summary.select(*keys, "_bucket", F.lag("_v").over(across).alias("_carry"))
     joined = b.join(summary, [*keys, "_bucket"], "left")
     prev = F.when(F.col("_local_prev").isNull(), F.col("_carry")).otherwise(F.col("_local_prev"))
-    return joined.withColumn(out_col, prev).drop("_bucket", "_local_prev", "_carry")
+    return joined.withColumn(out_col, prev).drop("_bucket", "_local_prev", "_carry", "_is_last")
 
 
 def max_before(
@@ -77,29 +80,35 @@ def max_before(
     value_col: str,
     out_col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over all rows earlier in
     ``order_col`` order, across the whole table (null for the first row).
 
     Each bucket's running maximum is a window over that bucket only; the
     maxima of earlier buckets come from a one-row-per-bucket table, which is
-    broadcast after a row-count check.
+    broadcast after a row-count check.  ``bounds`` as in
+    :func:`previous_within`.
     """
-    origin, width = bucket_width(df, order_col, rows_per_bucket)
+    origin, width = bounds or bucket_width(df, order_col, rows_per_bucket)
     b = df.withColumn("_bucket", bucket_of(F.col(order_col), origin, width))
     local = (
         Window.partitionBy("_bucket")
         .orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    b = b.withColumn("_local_max", F.max(value_col).over(local))
-    per_bucket = b.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))
+    b = b.withColumn("_local_max", F.max(value_col).over(local)).withColumn(
+        "_is_last", F.lead(F.col(order_col)).over(Window.partitionBy("_bucket").orderBy(order_col)).isNull()
+    )
+    per_bucket = b.filter("_is_last").select(
+        "_bucket", F.greatest("_local_max", value_col).alias("_bucket_max")
+    )
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
     carry = broadcast_if_small(carry, MAX_BROADCAST_BUCKETS)
     joined = b.join(carry, "_bucket", "left")
     return joined.withColumn(out_col, F.greatest("_local_max", "_carry")).drop(
-        "_bucket", "_local_max", "_carry"
+        "_bucket", "_local_max", "_carry", "_is_last"
     )
 
 
@@ -135,6 +144,7 @@ def running_max_within(
     out_col,
     time_col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over the rows of the same
     ``keys`` up to and including this one in ``order_cols`` order.
@@ -148,7 +158,7 @@ def running_max_within(
     """
     values = [value_col] if isinstance(value_col, str) else list(value_col)
     outs = [out_col] if isinstance(out_col, str) else list(out_col)
-    origin, width = bucket_width(df, time_col, rows_per_bucket)
+    origin, width = bounds or bucket_width(df, time_col, rows_per_bucket)
     b = df.withColumn("_bucket", bucket_of(F.col(time_col), origin, width))
     local = (
         Window.partitionBy(*keys, "_bucket")
@@ -157,7 +167,11 @@ def running_max_within(
     )
     for i, v in enumerate(values):
         b = b.withColumn(f"_local{i}", F.max(v).over(local))
-    summary = b.groupBy(*keys, "_bucket").agg(*[F.max(v).alias(f"_bmax{i}") for i, v in enumerate(values)])
+    ordered = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
+    b = b.withColumn("_is_last", F.lead(F.lit(1)).over(ordered).isNull())
+    summary = b.filter("_is_last").select(
+        *keys, "_bucket", *[F.col(f"_local{i}").alias(f"_bmax{i}") for i in range(len(values))]
+    )
     across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys, "_bucket", *[F.max(f"_bmax{i}").over(across).alias(f"_carry{i}") for i in range(len(values))]
@@ -165,5 +179,5 @@ def running_max_within(
     joined = b.join(carry, [*keys, "_bucket"], "left")
     for i, o in enumerate(outs):
         joined = joined.withColumn(o, F.greatest(f"_local{i}", f"_carry{i}"))
-    return joined.drop("_bucket", *[f"_local{i}" for i in range(len(values))],
+    return joined.drop("_bucket", "_is_last", *[f"_local{i}" for i in range(len(values))],
                        *[f"_carry{i}" for i in range(len(values))])

@@ -273,15 +273,16 @@ def write_alarms(spark: SparkSession, base_dir: str, now: str = AS_OF, threshold
     return alarm_ops.alarm_rows(evaluate_alarms(spark, base_dir, threshold), now)
 
 
-def history_judged(scans: DataFrame, current: DataFrame, blacklist: DataFrame) -> DataFrame:
+def history_judged(scans: DataFrame, current: DataFrame, blacklist: DataFrame, bounds=None) -> DataFrame:
     """Scans judged against the inventory as left by earlier scans of the host.
 
     A host's first scan sees the stored row; every later scan sees a known
     host whose OS is the previous scan's and whose owner and permit fields
     come from the stored row (null when it had none).
     """
-    enriched = inv_ops.enrich_with_inventory(scans, current)
-    with_prev = previous_within(enriched, ["ip"], "seq", ["os_info"], out_col="_prev")
+    with_prev = inv_ops.enrich_with_inventory(
+        previous_within(scans, ["ip"], "seq", ["os_info"], out_col="_prev", bounds=bounds), current
+    )
     later = F.col("_prev").isNotNull()
     judged = (
         with_prev.withColumn("inv_os_info", F.when(later, F.col("_prev.os_info")).otherwise(F.col("inv_os_info")))
@@ -298,6 +299,7 @@ def evaluate_scan_history(spark: SparkSession, base_dir: str, threshold: int = T
         stages.parsed(spark, base_dir),
         stages.current_inventory(spark, base_dir),
         read_table(spark, base_dir, "ip_blacklist"),
+        bounds=stages.seq_bounds(spark, base_dir, "scan_messages"),
     )
     return alarm_ops.evaluate_alarms(judged, threshold)
 

@@ -44,7 +44,10 @@ def traffic_window_report(spark: SparkSession, base_dir: str, size_ms: int = WIN
 
 def lateness(spark: SparkSession, base_dir: str, size_ms: int = WINDOW_MS, delay_ms: int = 0,
              lateness_ms: int = 2000) -> DataFrame:
-    return traffic_ops.lateness_classes(parse_traffic(spark, base_dir), size_ms, delay_ms, lateness_ms)
+    return traffic_ops.lateness_classes(
+        parse_traffic(spark, base_dir), size_ms, delay_ms, lateness_ms,
+        bounds=stages.seq_bounds(spark, base_dir, "traffic_logs"),
+    )
 
 
 def traffic_lateness_classes(spark: SparkSession, base_dir: str, size_ms: int = WINDOW_MS, delay_ms: int = 0,
