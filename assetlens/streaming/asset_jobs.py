@@ -121,9 +121,8 @@ class AssetScanJob:
         change_lines = batch.filter(F.col("_src") == "change").drop("_src")
 
         routed = scan_ops.route_scan_messages(lines).cache()
-        for route in (scan_ops.ROUTE_MARKER, scan_ops.ROUTE_SCAN, scan_ops.ROUTE_INVALID):
-            self.store.append(f"routes_{route}", batch_id,
-                              routed.filter(F.col("route") == route).select("seq", "route", "task_id"))
+        # One output folder per route (``routes/batch=<id>/route=<name>``), one write.
+        self.store.append("routes", batch_id, routed.select("seq", "route", "task_id"), partition_by=["route"])
         self.store.append("scan_rejects", batch_id, scan_ops.scan_rejects(routed))
         tasks = self.store.latest_version("tasks", batch_id, schemas.SCAN_TASKS)
         self.store.write_version("tasks", batch_id, inv_ops.finish_tasks(tasks, routed, self.now))
@@ -164,12 +163,13 @@ class AssetScanJob:
         return self.store.appended("labeled_scans", _schema(self.spark, LABELED))
 
     def routes(self, route: str | None = None) -> DataFrame:
-        names = [route] if route else [scan_ops.ROUTE_MARKER, scan_ops.ROUTE_SCAN, scan_ops.ROUTE_INVALID]
-        parts = [self.store.appended(f"routes_{r}", _schema(self.spark, ROUTES)) for r in names]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """Routed lines; with ``route``, only that route's own output folders."""
+        schema = _schema(self.spark, ROUTES)
+        if not self.store.has_any("routes"):
+            return self.spark.createDataFrame([], schema)
+        glob = f"{self.store.path('routes')}/batch=*/route={route}" if route else f"{self.store.path('routes')}/batch=*/route=*"
+        df = self.spark.read.schema(schema).option("basePath", self.store.path("routes")).parquet(glob)
+        return df.select(*schema.fieldNames())
 
     def rejects(self) -> DataFrame:
         return self.store.appended("scan_rejects", _schema(self.spark, SCAN_REJECTS))

@@ -39,8 +39,11 @@ class BatchStore:
 
     # appended tables ------------------------------------------------------
 
-    def append(self, table: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch_id:012d}")
+    def append(self, table: str, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(table)}/batch={batch_id:012d}")
 
     def appended(self, table: str, schema: T.StructType) -> DataFrame:
         """All batches written so far (partition column dropped)."""
