@@ -89,7 +89,3 @@ def now_ms_text(now: str = AS_OF):
     return epoch_ms_text(now)
 
 
-def alarm_output(df: DataFrame) -> DataFrame:
-    return df.select("seq", "task_id", "ip", "alarm")
-
-

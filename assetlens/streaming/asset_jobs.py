@@ -49,7 +49,6 @@ LABEL_REFRESH_SECONDS = 30 * 60
 RAISED = "seq long, task_id string, ip string, alarm string"
 ROUTES = "seq long, route string, task_id string"
 SCAN_REJECTS = "seq long, line string, reason string"
-CHANGE_REJECTS = "seq long, line string, reason string"
 ALARM_TABLE = (
     "seq long, event_id string, event_title string, event_type string, event_level string, "
     "event_time string, event_count string, event_target_ip string, event_affected_dev string, "

@@ -122,3 +122,18 @@ def test_dimension_refresh_replaces(spark, tmp_path):
     now[0] = 1800
     assert [tuple(r) for r in dim.get(1).collect()] == [("b", 2)]
     assert len(calls) == 2
+
+
+def test_read_lines_stream_equals_batch(spark, base):
+    from assetlens.sources.tables import read_lines
+    from assetlens.streaming.runner import run_to_end
+    from assetlens.streaming.store import BatchStore
+
+    run = new_run_dir(spark, "test-read-lines")
+    source = streams.land(spark, base, "scan_messages", f"{run}/source")
+    store = BatchStore(spark, f"{run}/out")
+    run_to_end(read_lines(spark, source, streaming=True, max_files_per_trigger=1),
+               lambda df, i: store.append("lines", i, df), f"{run}/checkpoint")
+    got = store.appended("lines", read_lines(spark, source).schema)
+    assert rows(got) == rows(assets.read_lines(spark, base))
+    assert len(store.spark.read.parquet(store.path("lines")).select("batch").distinct().collect()) >= 3
