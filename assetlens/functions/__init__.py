@@ -1,0 +1 @@
+"""Column expressions: text fields, JSON staging, IPv4 numbers and scan times."""

@@ -1,0 +1 @@
+"""Readers with declared schemas, reloaded dimensions, ordered replays and sinks."""

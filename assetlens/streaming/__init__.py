@@ -1,0 +1 @@
+"""Streaming jobs with idempotent per-batch outputs and versioned state."""
