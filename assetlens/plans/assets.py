@@ -80,8 +80,16 @@ def serialize_components(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def with_scan_times(scans: DataFrame, days: int = 7) -> DataFrame:
-    ts = times.parse_scan_time(F.col("scan_time"))
+def with_scan_times(scans: DataFrame, days: int = 7, pattern: str = times.SCAN_TIME_FORMAT,
+                    fallback=None) -> DataFrame:
+    """Add ``scan_ts``, ``scan_ms``, ``scan_day`` and ``lookback_day``.
+
+    Text that does not match ``pattern`` exactly gives null, or ``fallback``
+    (a timestamp column) when one is given explicitly; never the clock.
+    """
+    ts = times.parse_scan_time(F.col("scan_time"), pattern)
+    if fallback is not None:
+        ts = F.coalesce(ts, fallback)
     return (
         scans.withColumn("scan_ts", ts)
         .withColumn("scan_ms", F.unix_millis("scan_ts"))
