@@ -2,10 +2,9 @@
 
 A label applies to a scan when one of its keywords, lower-cased, occurs in
 the scan's lower-cased fingerprint text.  The dictionary is a small,
-bounded dimension table: it is grouped to one row per label id and
-broadcast (after a row-count check), so matching is a map-side theta join
-that never shuffles the scans.  Each scan's text is lower-cased once, before
-the join, not once per keyword.
+bounded dimension table: after a row-count check it is grouped to one entry
+per label id and shipped with the tasks as a scalar subquery, so matching
+is a per-row projection that never shuffles the scans.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assetlens.operators.sizing import broadcast_if_small
+from assetlens.operators.common import pin_columns
+from assetlens.operators.sizing import is_small
 
 MAX_BROADCAST_LABELS = 100_000
 
@@ -47,7 +47,7 @@ def _component_items(arr: Column) -> Column:
     )
 
 
-def fingerprint_expr(scan_cols: dict[str, str] | None = None) -> Column:
+def fingerprint_expr() -> Column:
     """The searchable text of a scan.
 
     ``(name,version)`` for each middleware, database and open service in
@@ -76,30 +76,56 @@ def build_fingerprints(scans: DataFrame) -> DataFrame:
 
 
 def _labels_by_id(dictionary: DataFrame) -> DataFrame:
-    grouped = dictionary.groupBy("id").agg(
+    return dictionary.groupBy("id").agg(
         F.collect_set(F.lower("keyword")).alias("_keywords"),
         F.first("label_1").alias("label_1"),
         F.first("label_2").alias("label_2"),
     )
-    return broadcast_if_small(grouped, MAX_BROADCAST_LABELS)
 
 
-def _matched(scans: DataFrame, dictionary: DataFrame, how: str) -> DataFrame:
-    text = scans.withColumn("_text", F.lower(fingerprint_expr()))
-    labels = _labels_by_id(dictionary)
+def _with_matches(scans: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Scans plus ``_matches``: the labels (id, label_1, label_2) that apply.
+
+    The dictionary, one entry per label with its lower-cased keywords, rides
+    along as an uncorrelated scalar subquery: computed once per query and
+    shipped with the tasks like a broadcast, so matching is a per-row
+    projection with no join and no shuffle of the scans.  Each scan's text
+    is lower-cased once, before the keyword loop.
+    """
+    entries = _labels_by_id(dictionary).agg(
+        F.collect_list(F.struct("id", "label_1", "label_2", "_keywords")).alias("_entries")
+    )
+    pinned = pin_columns(scans, _text=F.lower(fingerprint_expr()), _dict=entries.scalar())
+    matches = F.transform(
+        F.filter(F.col("_dict"), lambda e: F.exists(e["_keywords"], lambda k: F.col("_text").contains(k))),
+        lambda e: F.struct(e["id"].alias("id"), e["label_1"].alias("label_1"), e["label_2"].alias("label_2")),
+    )
+    return pinned.withColumn("_matches", matches).drop("_text", "_dict")
+
+
+def _joined(scans: DataFrame, dictionary: DataFrame, how: str) -> DataFrame:
+    """Exact path for a dictionary too large to ship with every task: a
+    nested-loop theta join against the per-label keyword lists."""
+    text = pin_columns(scans, _text=F.lower(fingerprint_expr()))
     cond = F.exists(F.col("_keywords"), lambda k: F.col("_text").contains(k))
-    return text.join(labels, cond, how).drop("_text", "_keywords")
+    return text.join(_labels_by_id(dictionary), cond, how).drop("_text", "_keywords")
+
+
+def _fits(dictionary: DataFrame) -> bool:
+    return is_small(dictionary, MAX_BROADCAST_LABELS)
 
 
 def match_labels(scans: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(seq, id, label_1, label_2)`` for every label that applies to a scan.
 
-    One row per distinct (scan, label): keywords are grouped per label before
-    the join, so two keywords of one label cannot repeat it.
+    One row per distinct (scan, label): keywords are grouped per label, so
+    two keywords of one label cannot repeat it.
     """
-    return _matched(scans.select("seq", *_fingerprint_inputs()), dictionary, "inner").select(
-        "seq", "id", "label_1", "label_2"
-    )
+    narrow = scans.select("seq", *_fingerprint_inputs())
+    if _fits(dictionary):
+        found = _with_matches(narrow, dictionary).select("seq", F.explode("_matches").alias("_m"))
+        return found.select("seq", "_m.id", "_m.label_1", "_m.label_2")
+    return _joined(narrow, dictionary, "inner").select("seq", "id", "label_1", "label_2")
 
 
 def _fingerprint_inputs() -> list[str]:
@@ -112,14 +138,16 @@ def _fingerprint_inputs() -> list[str]:
 def collect_label_ids(scans: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Scans plus ``label_id``: matching ids sorted as numbers, comma-joined.
 
-    Every scan is kept; one with no match gets ``''``.  The left theta join
-    emits each scan once per matching label, and one aggregation on the
-    unique ``seq`` folds them back together, carrying the scan's columns
-    through the same shuffle instead of joining back afterwards.
+    Every scan is kept; one with no match gets ``''``.  With a dictionary
+    within the size limit this is a projection (see :func:`_with_matches`);
+    beyond it, a left theta join whose matches are folded back per scan by
+    one aggregation on the unique ``seq``.
     """
+    if _fits(dictionary):
+        ids = F.array_join(F.array_sort(F.transform(F.col("_matches"), lambda m: m["id"])), ",")
+        return _with_matches(scans, dictionary).withColumn("label_id", ids).drop("_matches")
     cols = [c for c in scans.columns if c != "seq"]
-    matched = _matched(scans, dictionary, "left")
-    folded = matched.groupBy("seq").agg(
+    folded = _joined(scans, dictionary, "left").groupBy("seq").agg(
         *[F.first(c).alias(c) for c in cols],
         F.array_join(F.sort_array(F.collect_set("id")), ",").alias("label_id"),
     )

@@ -118,3 +118,17 @@ def test_finish_tasks(spark, base):
         else:
             want.append((t["task_id"], t["task_name"], t["task_state"], t["create_time"], t["finish_time"]))
     expect(rows(assets.finish_tasks(spark, base)), want)
+
+
+def test_labels_beyond_the_broadcast_limit(spark, base, monkeypatch):
+    """A dictionary over the size limit takes the join path, with the same result."""
+    from assetlens.operators import labels
+
+    monkeypatch.setattr(labels, "MAX_BROADCAST_LABELS", 0)
+    dic = brute.dictionary(base)
+    names = {v[0]: v for v in dic.values()}
+    scans = brute.parsed(base)
+    expect(rows(assets.match_labels(spark, base)),
+           [(s["seq"], i, names[i][1], names[i][2]) for s in scans for i in brute.label_ids(s, dic)])
+    expect(rows(assets.collect_label_ids(spark, base)),
+           [(s["seq"], ",".join(str(i) for i in brute.label_ids(s, dic))) for s in scans])
