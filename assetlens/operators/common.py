@@ -25,7 +25,10 @@ def spread(df: DataFrame) -> DataFrame:
     Large tables already scan into many splits and are left alone; a small
     table stored as a single file would otherwise be parsed by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df

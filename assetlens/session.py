@@ -57,12 +57,10 @@ def work_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        configured = jdir.get() if jdir.isDefined() else None
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="assetlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="assetlens-"))
+        configured = spark.sparkContext.getCheckpointDir()
     return configured
 
 

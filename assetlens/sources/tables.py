@@ -37,10 +37,11 @@ def read_lines(
     """Read a line source as ``(seq, received_at, value)``.
 
     ``source`` is a Parquet table (file or folder of files) of
-    ``(seq, received_at, line)`` rows, or, with ``fmt="text"``, a folder of
-    text files with one message per line (then ``seq`` is taken from the
-    file name and line position is unavailable, so only Parquet and Kafka
-    keep arrival order).  With ``streaming=True`` the same source is read
+    ``(seq, received_at, line)`` rows; with ``fmt="text"``, a folder of
+    text files with one message per line (no arrival position or time is
+    available then); with ``fmt="kafka"``, a topic name, ``seq`` being the
+    offset (ordered within a topic partition) and ``received_at`` the
+    broker timestamp.  With ``streaming=True`` the same source is read
     incrementally; files are picked up in name order, which the stream
     writers in this library keep equal to arrival order.  Lines are kept
     byte for byte: nothing is trimmed or dropped.
