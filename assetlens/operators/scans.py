@@ -99,21 +99,31 @@ def _scan_columns(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def parse_payloads(routed: DataFrame) -> DataFrame:
+    """The ``scan`` route with its payload parsed and a ``_complete`` flag.
+
+    Callers that need both scans and incomplete rejects can cache this frame
+    so each payload is parsed once (see :func:`split_parsed`).
+    """
+    parsed = _parse_payload(routed.filter(F.col("route") == ROUTE_SCAN))
+    return parsed.withColumn("_complete", _complete(parsed))
+
+
+def split_parsed(parsed: DataFrame, keep: list[str] | None = None):
+    """``(scans, incomplete)`` from :func:`parse_payloads` output."""
+    keep = keep or ["seq"]
+    return _scan_columns(parsed.filter(F.col("_complete")), keep), parsed.filter(~F.col("_complete"))
+
+
 def split_scans(routed: DataFrame, keep: list[str] | None = None):
     """Parse the ``scan`` route into typed scans and incomplete rejects.
 
     Returns ``(scans, incomplete)``.  A scan needs the three envelope fields
     and all nine payload keys non-null, with the three component arrays being
     JSON arrays.  ``keep`` lists extra input columns to carry (``seq`` by
-    default).  Both outputs come from one parse of each message.
+    default).
     """
-    keep = keep or ["seq"]
-    parsed = _parse_payload(routed.filter(F.col("route") == ROUTE_SCAN)).withColumn(
-        "_complete", _complete(routed)
-    )
-    scans = _scan_columns(parsed.filter(F.col("_complete")), keep)
-    incomplete = parsed.filter(~F.col("_complete"))
-    return scans, incomplete
+    return split_parsed(parse_payloads(routed), keep)
 
 
 def parse_scans(routed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -121,16 +131,17 @@ def parse_scans(routed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return split_scans(routed, keep)[0]
 
 
-def scan_rejects(routed: DataFrame, value_col: str = "value") -> DataFrame:
+def scan_rejects(routed: DataFrame, value_col: str = "value", parsed: DataFrame | None = None) -> DataFrame:
     """Messages that cannot be used: ``(seq, line, reason)``.
 
     ``reason`` is ``invalid`` for unroutable messages and ``incomplete`` for
-    host scans missing a required field.
+    host scans missing a required field.  ``parsed`` reuses an existing
+    :func:`parse_payloads` result.
     """
     invalid = routed.filter(F.col("route") == ROUTE_INVALID).select(
         "seq", F.col(value_col).alias("line"), F.lit("invalid").alias("reason")
     )
-    _, incomplete = split_scans(routed, keep=["seq", value_col])
+    incomplete = (parsed if parsed is not None else parse_payloads(routed)).filter(~F.col("_complete"))
     incomplete = incomplete.select(
         "seq", F.col(value_col).alias("line"), F.lit("incomplete").alias("reason")
     )

@@ -123,11 +123,12 @@ class AssetScanJob:
         routed = scan_ops.route_scan_messages(lines).cache()
         # One output folder per route (``routes/batch=<id>/route=<name>``), one write.
         self.store.append("routes", batch_id, routed.select("seq", "route", "task_id"), partition_by=["route"])
-        self.store.append("scan_rejects", batch_id, scan_ops.scan_rejects(routed))
+        parsed = scan_ops.parse_payloads(routed).cache()
+        self.store.append("scan_rejects", batch_id, scan_ops.scan_rejects(routed, parsed=parsed))
         tasks = self.store.latest_version("tasks", batch_id, schemas.SCAN_TASKS)
         self.store.write_version("tasks", batch_id, inv_ops.finish_tasks(tasks, routed, self.now))
 
-        scans = scan_ops.parse_scans(routed, keep=["seq", "received_at"])
+        scans, _ = scan_ops.split_parsed(parsed, keep=["seq", "received_at"])
         located = geo_ops.geolocate(scans, self.ranges)
         labeled = label_ops.collect_label_ids(located, self.labels.get(batch_id)).cache()
         self.store.append("labeled_scans", batch_id, labeled_export(labeled))
@@ -149,7 +150,7 @@ class AssetScanJob:
         self.store.write_version("state", batch_id, next_state)
         state = self.store.read_version("state", batch_id, self.state_schema)
         self.store.write_version("inventory", batch_id, asset_state.inventory_rows(state, epoch_ms_text(self.now)))
-        for df in (raised, labeled, routed, batch):
+        for df in (raised, labeled, parsed, routed, batch):
             df.unpersist()
 
     # outputs ---------------------------------------------------------------
