@@ -6,9 +6,11 @@ in a window whose words also begin anywhere else.
 1. Every window is represented by one short phrase in it, the one with the
    smallest hash.  Equal windows have equal phrases, and neighbouring windows
    mostly share theirs, so a text has about a fourteenth as many phrases as
-   words.  Phrases are counted over all documents.
-2. Windows whose phrase recurs are hashed and counted.  Those that recur are
-   confirmed.
+   words.  Phrases are counted over all documents, together with the block that
+   the neighbouring windows of a phrase make up.
+2. Where a recurring phrase always stands in the same block, all its windows
+   are confirmed.  Of other recurring phrases, each window is hashed and
+   counted, and those that recur are confirmed.
 3. Each task takes its share of the documents, together with the windows
    confirmed in them, joins overlapping ones to passages and compiles these into
    an Aho-Corasick automaton over words.  All its documents run through the
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.llm.tables import corpus_table
-from assetlens.llm.words import Words, find_words, per_group, ragged, sequence_hashes, sums, text_bytes, window_starts
+from assetlens.llm.words import Words, find_words, per_group, ragged, run_hashes, sequence_hashes, sums, text_bytes, window_starts
 
 WINDOW_WORDS = 35
 #: Words of the phrase that represents a window.
@@ -66,20 +68,8 @@ def _lists(column: pa.Array) -> np.ndarray:
     return np.unique(column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)).view(np.uint64)
 
 
-def _recurring(rows: DataFrame, value: str) -> DataFrame:
-    """For each document, the values that occur at least twice in the corpus; ``rows`` are ``(key, value, n)``."""
-    often = rows.groupBy(value).agg(F.sum("n").alias("n")).where("n > 1").select(value)
-    return rows.select("key", value).join(often, value).groupBy("key").agg(F.collect_list(value).alias("found"))
-
-
-def _counted(keys: np.ndarray, values: np.ndarray, owner: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
-    """Each document's distinct values and how often it has them; those in ``twice`` count once more."""
-    order = np.lexsort((values, owner))
-    values, owner = values[order], owner[order]
-    first = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])])) if len(values) else np.empty(0, np.int64)
-    counts = np.diff(np.append(first, len(values))).astype(np.int32)
-    counts += np.isin(values[first], twice)
-    return pa.RecordBatch.from_arrays([pa.array(keys[owner[first]]), pa.array(values[first].view(np.int64)), pa.array(counts)], ["key", "value", "n"])
+def _rows(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()], list(columns))
 
 
 def marked(words: Words, hashes: np.ndarray, begins: np.ndarray, n: int) -> np.ndarray:
@@ -127,28 +117,42 @@ def remove_repeated(docs: DataFrame, text: str = "text", window_words: int = WIN
 
     def phrases(group: pa.RecordBatch) -> pa.RecordBatch:
         words, hashes, starts, phrase = _windows(group, "text", n)
-        # Neighbouring windows with one phrase stand for one place of it.
         owner = words.text[starts]
-        new = np.concatenate([[True], (phrase[1:] != phrase[:-1]) | (owner[1:] != owner[:-1])])[: len(phrase)]
-        return _counted(group.column("key").to_numpy(), phrase[new], owner[new], close_repeats(hashes, n))
+        # Neighbouring windows with one phrase stand for one place of it.
+        first = np.flatnonzero(np.concatenate([[True], (phrase[1:] != phrase[:-1]) | (owner[1:] != owner[:-1])])[: len(phrase)])
+        last = np.append(first[1:], len(phrase))[: len(first)] - 1
+        block = run_hashes(hashes, starts[first], starts[last] + n)
+        # Where windows of one place can be equal, a second block makes sure that they are counted.
+        again = np.flatnonzero(np.isin(phrase[first], close_repeats(hashes, n)))
+        at = np.concatenate([first, first[again]])
+        return _rows(key=group.column("key").to_numpy()[owner[at]], phrase=phrase[at], block=np.concatenate([block, ~block[again]]))
 
     def windows(group: pa.RecordBatch) -> pa.RecordBatch:
         words, hashes, starts, phrase = _windows(group, "text", n)
-        at = np.flatnonzero(np.isin(phrase, _lists(group.column("found"))))
-        return _counted(group.column("key").to_numpy(), sequence_hashes(hashes, n)[starts[at]], words.text[starts[at]], hashes[:0])
+        at = starts[np.isin(phrase, _lists(group.column("mixed")))]
+        return _rows(key=group.column("key").to_numpy()[words.text[at]], window=sequence_hashes(hashes, n)[at])
 
     def clean(group: pa.RecordBatch) -> pa.RecordBatch:
-        words, hashes, starts, _ = _windows(group, "text", n)
-        confirmed = _lists(group.column("found"))
-        begins = starts[np.isin(sequence_hashes(hashes, n)[starts], confirmed)] if len(confirmed) else starts[:0]
+        words, hashes, starts, phrase = _windows(group, "text", n)
+        confirmed = np.isin(phrase, _lists(group.column("fixed")))
+        confirmed |= np.isin(sequence_hashes(hashes, n)[starts] if len(starts) else phrase, _lists(group.column("windows")))
+        begins = starts[confirmed]
         gone = marked(words, hashes, begins, n)
         found = [pa.array(without(words, gone), pa.string()), pa.array(words.counts), pa.array(sums(gone, words.bounds))]
         return pa.RecordBatch.from_arrays([group.column("row"), *found], ["row", text, "n_words", "n_removed"])
 
-    kind = "key long, value long, n int"
-    recurring = _recurring(keyed.select("key", "text").mapInArrow(per_group(phrases), kind), "value")
-    candidates = keyed.join(recurring, "key").select("key", "text", "found").mapInArrow(per_group(windows), kind)
-    given = keyed.join(_recurring(candidates, "value"), "key", "left").select("row", "text", "found")
+    places = keyed.select("key", "text").mapInArrow(per_group(phrases), "key long, phrase long, block long")
+    often = places.groupBy("phrase").agg(F.count("*").alias("n"), (F.min("block") != F.max("block")).alias("is_mixed")).where("n > 1")
+    listed = places.select("key", "phrase").join(often.drop("n"), "phrase").groupBy("key").agg(
+        F.collect_list(F.when(~F.col("is_mixed"), F.col("phrase"))).alias("fixed"),
+        F.collect_list(F.when(F.col("is_mixed"), F.col("phrase"))).alias("mixed"),
+    )
+    # Both uses of the documents take the same columns, so their texts are shuffled once.
+    found = keyed.join(listed, "key", "left")
+    candidates = found.mapInArrow(per_group(windows), "key long, window long")
+    recurring = candidates.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    confirmed = candidates.join(recurring, "window").groupBy("key").agg(F.collect_set("window").alias("windows"))
+    given = found.join(confirmed, "key", "left").select("row", "text", "fixed", "windows")
     schema = given.select("row", F.lit("").alias(text), F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
     return given.mapInArrow(per_group(clean), schema).select("row.*", text, "n_words", "n_removed")
 

@@ -128,12 +128,12 @@ def sequence_hashes(values: np.ndarray, n: int) -> np.ndarray:
     return mix((sums[n:] - sums[:-n]) * inverses[: len(values) - n + 1])
 
 
-def whole_hashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One hash for all values of each text, in order; texts without values share one."""
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each run of values, from ``start`` up to ``end``."""
     powers, inverses = _power_tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[: len(values)], out=sums[1:])
-    return mix((sums[bounds[1:]] - sums[bounds[:-1]]) * inverses[bounds[:-1]])
+    return mix((sums[end] - sums[start]) * inverses[start])
 
 
 def window_starts(bounds: np.ndarray, n: int) -> np.ndarray:
