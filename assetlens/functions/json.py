@@ -13,22 +13,64 @@ from pyspark.sql import functions as F
 from assetlens import schemas
 
 
+#: Follows the text in an array, to show that the text was one whole JSON value.
+_END = "end of value"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Stands before numbers that are read as text; no message has this character.
+_NUMBER_MARK = "\x03"
+
+
+def json_value(text: Column) -> Column:
+    """The text of a single valid JSON value, else null.
+
+    Spark's JSON functions stop after the first value and accept single
+    quotes.  Read as the first of two array elements, a value with anything
+    after it makes the array invalid or longer.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return F.when((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _END), F.get(parts, F.lit(0)))
+
+
 def object_keys(text: Column) -> Column:
     """Keys of a JSON object held in ``text``; null for anything else.
 
     Null when the text is not valid JSON, or is an array, a string, a number
     or ``null``.  An empty object gives an empty array.
     """
-    return F.json_object_keys(text)
+    return F.json_object_keys(json_value(text))
 
 
 def is_json_object(text: Column) -> Column:
-    return object_keys(text).isNotNull()
+    """True when the text is one JSON object and nothing else."""
+    return F.coalesce(text.rlike(r"^[\t\n\r ]*\{"), F.lit(False)) & json_value(text).isNotNull()
 
 
 def is_json_array(text: Column) -> Column:
-    """True when the text holds a JSON array (checked by its first token)."""
-    return F.coalesce(text.rlike(r"^[\t\n\r ]*\["), F.lit(False))
+    """True when the text is one JSON array and nothing else."""
+    return F.coalesce(text.rlike(r"^[\t\n\r ]*\["), F.lit(False)) & json_value(text).isNotNull()
+
+
+def keep_numbers(text: Column) -> Column:
+    """JSON text with its numbers turned into marked strings, for :func:`plain_numbers`.
+
+    Reading a number as text would otherwise rewrite it, ``1.10`` as ``1.1``.
+    Pieces between quotation marks are strings and stay; escaped marks are set
+    aside first.
+    """
+    hidden = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    pieces = F.transform(
+        F.split(hidden, '"'),
+        lambda piece, i: F.when(
+            i % 2 == 0, F.regexp_replace(piece, "(-?[0-9][0-9.eE+-]*)", '"\\\\u0003$1"')
+        ).otherwise(piece),
+    )
+    joined = F.array_join(pieces, '"')
+    return F.replace(F.replace(joined, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
+def plain_numbers(value: Column) -> Column:
+    """A value read from :func:`keep_numbers`, with its numbers as they were written."""
+    return F.regexp_replace(value, f'^{_NUMBER_MARK}|"\\\\u0003([^"]*)"', "$1")
 
 
 def parse_components(text: Column) -> Column:

@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed from both ends of a field: U+0000 through U+0020.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # An optionally signed decimal integer.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal floating-point number, exponent allowed.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_blanks(col: Column) -> Column:

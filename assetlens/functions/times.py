@@ -26,3 +26,12 @@ def days_back(ts: Column, days: int) -> Column:
 def epoch_ms_text(ts_text: str) -> Column:
     """A fixed clock value (``yyyy-MM-dd HH:mm:ss`` UTC) as epoch ms text."""
     return F.unix_millis(F.to_timestamp(F.lit(ts_text), SCAN_TIME_FORMAT)).cast("string")
+
+
+#: Epoch milliseconds beyond these have no timestamp.
+_MOST_MS = 9_223_372_036_854_775
+
+
+def timestamp_of(ms: Column) -> Column:
+    """The timestamp of epoch milliseconds, null where it would be out of range."""
+    return F.when(ms.between(-_MOST_MS, _MOST_MS), F.timestamp_millis(ms))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assetlens import schemas
-from assetlens.functions.json import is_json_object
+from assetlens.functions.json import is_json_object, keep_numbers, plain_numbers
 from assetlens.operators.common import pin_columns
 from assetlens.operators.sequences import running_max_within
 
@@ -87,25 +87,29 @@ def change_rejects(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
-def normalize_changes(envelopes: DataFrame) -> DataFrame:
+def normalize_changes(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
     """Any table's changes in one shape: ``(seq, database, table, type,
-    before, after)`` with map images (empty map when missing)."""
+    before, after)`` with map images (empty map when missing) that keep
+    numbers as the line has them."""
     empty = F.create_map().cast("map<string,string>")
 
     def as_map(c: Column) -> Column:
-        return F.coalesce(F.from_json(c, "map<string,string>"), empty)
+        read = F.from_json(c, "map<string,string>")
+        return F.coalesce(F.transform_values(read, lambda _, value: plain_numbers(value)), empty)
 
     kind = F.create_map(*[x for k, v in TYPE_NAMES.items() for x in (F.lit(k), F.lit(v))])
     picked = envelopes.filter(
         F.col("_line_is_object") & F.coalesce(F.col("env.op").isin(KNOWN_OPS), F.lit(False))
     )
+    images = F.from_json(keep_numbers(F.col(value_col)), "before string, after string")
+    picked = pin_columns(picked, images=images)
     return picked.select(
         "seq",
         F.col("src.db").alias("database"),
         F.col("src.table").alias("table"),
         kind[F.col("env.op")].alias("type"),
-        as_map(F.col("env.before")).alias("before"),
-        as_map(F.col("env.after")).alias("after"),
+        as_map(F.col("images.before")).alias("before"),
+        as_map(F.col("images.after")).alias("after"),
     )
 
 

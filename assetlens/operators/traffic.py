@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetlens.functions.text import field, split_fields, strict_double, strict_long, strip_blanks
+from assetlens.functions.times import timestamp_of
 from assetlens.operators.common import pin_columns
 from assetlens.operators.sequences import max_before
 
 ON_TIME, ALLOWED, TOO_LATE = "on_time", "allowed", "too_late"
 WINDOW_MS = 10_000
+_LAST_MS, _FIRST_MS = 2**63 - 1, -(2**63)
+
+
+def later(ms, by: int):
+    """A time some milliseconds later; the last possible one where there is none."""
+    return F.coalesce(F.try_add(ms, F.lit(by).cast("bigint")), F.lit(_LAST_MS))
 
 
 def parse_traffic(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None):
@@ -44,18 +51,21 @@ def parse_traffic(lines: DataFrame, value_col: str = "value", keep: list[str] |
         F.col("_protocol").alias("protocol"),
         F.col("_traffic").alias("traffic"),
         F.col("_ts_ms").alias("ts_ms"),
-        F.timestamp_millis("_ts_ms").alias("ts"),
+        timestamp_of(F.col("_ts_ms")).alias("ts"),
     )
     rejects = out.filter(~ok).select(*keep, F.col(value_col).alias("line"))
     return events, rejects
 
 
 def with_window(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Add epoch-aligned ``window_start_ms`` / ``window_end_ms``."""
-    start = F.floor(F.col("ts_ms") / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)
-    return events.withColumn("window_start_ms", start).withColumn(
-        "window_end_ms", F.col("window_start_ms") + F.lit(size_ms)
-    )
+    """Add epoch-aligned ``window_start_ms`` / ``window_end_ms``.
+
+    The first and the last window end where 64-bit times do.
+    """
+    ts, size = F.col("ts_ms"), F.lit(size_ms).cast("bigint")
+    start = F.coalesce(F.try_subtract(ts, F.pmod(ts, size)), F.lit(_FIRST_MS))
+    end = F.coalesce(F.try_add(ts, size - F.pmod(ts, size)), F.lit(_LAST_MS))
+    return events.withColumn("window_start_ms", start).withColumn("window_end_ms", end)
 
 
 def tumbling_traffic(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -68,8 +78,8 @@ def tumbling_traffic(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 
 
 def as_window_times(df: DataFrame) -> DataFrame:
-    return df.withColumn("window_start", F.timestamp_millis("window_start_ms")).withColumn(
-        "window_end", F.timestamp_millis("window_end_ms")
+    return df.withColumn("window_start", timestamp_of(F.col("window_start_ms"))).withColumn(
+        "window_end", timestamp_of(F.col("window_end_ms"))
     )
 
 
@@ -89,10 +99,10 @@ def lateness_classes(
     """
     windowed = max_before(with_window(events, size_ms), "seq", "ts_ms", "max_before_ms", bounds=bounds)
     m = F.col("max_before_ms")
-    close = F.col("window_end_ms") + F.lit(delay_ms)
+    close = later(F.col("window_end_ms"), delay_ms)
     cls = (
         F.when(m.isNull() | (m < close), F.lit(ON_TIME))
-        .when(m < close + F.lit(lateness_ms), F.lit(ALLOWED))
+        .when(m < later(close, lateness_ms), F.lit(ALLOWED))
         .otherwise(F.lit(TOO_LATE))
     )
     return windowed.withColumn("class", cls)

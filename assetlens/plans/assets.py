@@ -18,8 +18,10 @@ from assetlens.operators import scans as scan_ops
 from assetlens.operators.sequences import previous_within
 from assetlens.plans import stages
 from assetlens.plans.stages import AS_OF, THRESHOLD
-from assetlens.schemas import INVENTORY_RULE_COLUMNS
+from assetlens.schemas import INVENTORY_COLUMNS, INVENTORY_RULE_COLUMNS
+from assetlens.session import new_run_dir
 from assetlens.sources.tables import read_table
+from assetlens.streaming.store import BatchStore
 
 # ---------------------------------------------------------------- messages
 
@@ -155,7 +157,30 @@ def labeled_export(labeled: DataFrame) -> DataFrame:
     )
 
 
-def write_labeled_scans(spark: SparkSession, base_dir: str) -> DataFrame:
+def appended(spark: SparkSession, table: str, new: DataFrame, target: str | None, batch_id: int) -> DataFrame:
+    """Append rows to a table and return what the table has for this batch.
+
+    ``target`` is the folder that holds the table, by default a new one under
+    the shared work folder.  A repeated batch replaces its own rows.
+    """
+    store = BatchStore(spark, target or new_run_dir(spark, table))
+    store.append(table, batch_id, new)
+    return spark.read.schema(new.schema).parquet(f"{store.path(table)}/batch={batch_id:012d}")
+
+
+def new_version(spark: SparkSession, table: str, rows: DataFrame, target: str | None, version: int) -> DataFrame:
+    """Write a table's next version beside the older ones and return it; a retry writes the same one."""
+    store = BatchStore(spark, target or new_run_dir(spark, table))
+    store.write_version(table, version, rows)
+    return store.read_version(table, version, rows.schema)
+
+
+def write_labeled_scans(spark: SparkSession, base_dir: str, target: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Append the export rows of all parsed scans to the labeled-scan table."""
+    return appended(spark, "labeled_scans", labeled_scan_rows(spark, base_dir), target, batch_id)
+
+
+def labeled_scan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One export row per parsed scan, with region and label ids."""
     return write_labeled_scans_rows(
         stages.parsed(spark, base_dir),
@@ -239,17 +264,30 @@ def update_known_assets(spark: SparkSession, base_dir: str, now: str = AS_OF) ->
     )
 
 
-def upsert_inventory(spark: SparkSession, base_dir: str, now: str = AS_OF) -> DataFrame:
+def upsert_inventory(
+    spark: SparkSession, base_dir: str, now: str = AS_OF, target: str | None = None, version: int = 0
+) -> DataFrame:
+    """Write the inventory after all scans as a new version with all columns; return its rule columns."""
+    after = new_version(spark, "inventory", next_inventory(spark, base_dir, now), target, version)
+    return after.select(*INVENTORY_RULE_COLUMNS)
+
+
+def next_inventory(spark: SparkSession, base_dir: str, now: str = AS_OF) -> DataFrame:
+    """Every stored asset, updated by its latest scan, and one new row per new address."""
     return inv_ops.upsert_inventory(
         stages.inventory(spark, base_dir),
         _labeled_enriched(spark, base_dir),
         stages.now_ms_text(now),
-        INVENTORY_RULE_COLUMNS,
+        INVENTORY_COLUMNS,
     )
 
 
-def finish_tasks(spark: SparkSession, base_dir: str, now: str = AS_OF) -> DataFrame:
-    return inv_ops.finish_tasks(read_table(spark, base_dir, "scan_tasks"), stages.routed(spark, base_dir), now)
+def finish_tasks(
+    spark: SparkSession, base_dir: str, now: str = AS_OF, target: str | None = None, version: int = 0
+) -> DataFrame:
+    """Write the task table with all marked tasks finished as a new version."""
+    tasks = inv_ops.finish_tasks(read_table(spark, base_dir, "scan_tasks"), stages.routed(spark, base_dir), now)
+    return new_version(spark, "tasks", tasks, target, version)
 
 
 # ------------------------------------------------------------------ alarms
@@ -276,9 +314,11 @@ def evaluate_alarms(spark: SparkSession, base_dir: str, threshold: int = THRESHO
     return alarm_ops.evaluate_alarms(stages.judged(spark, base_dir), threshold)
 
 
-def write_alarms(spark: SparkSession, base_dir: str, now: str = AS_OF, threshold: int = THRESHOLD) -> DataFrame:
-    """Alarm table rows for every alarm of :func:`evaluate_alarms`."""
-    return alarm_ops.alarm_rows(evaluate_alarms(spark, base_dir, threshold), now)
+def write_alarms(
+    spark: SparkSession, base_dir: str, now: str = AS_OF, threshold: int = THRESHOLD, target: str | None = None, batch_id: int = 0
+) -> DataFrame:
+    """Append a row to the alarm table for every alarm of :func:`evaluate_alarms`."""
+    return appended(spark, "alarms", alarm_ops.alarm_rows(evaluate_alarms(spark, base_dir, threshold), now), target, batch_id)
 
 
 def history_judged(scans: DataFrame, current: DataFrame, blacklist: DataFrame, bounds=None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assetlens.functions.times import timestamp_of
 from assetlens.operators import patterns as pattern_ops
 from assetlens.operators import traffic as traffic_ops
 from assetlens.operators.sequences import max_before
@@ -57,7 +58,7 @@ def traffic_lateness_classes(spark: SparkSession, base_dir: str, size_ms: int =
     return classes.select(
         "seq",
         "protocol",
-        F.timestamp_millis("window_start_ms").alias("window_start"),
+        timestamp_of(F.col("window_start_ms")).alias("window_start"),
         "class",
         "max_before_ms",
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.operators import traffic as traffic_ops
+from assetlens.schemas import INVENTORY_RULE_COLUMNS
 from assetlens.session import new_run_dir, prepare
 from assetlens.sources.replay import cut_points, land_in_order
 from assetlens.sources.tables import read_table
@@ -158,6 +159,11 @@ def asset_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _asset_run(spark, base_dir, "asset-job").raised()
 
 
+def asset_job_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The asset table as the whole asset job leaves it, every stored asset kept."""
+    return _asset_run(spark, base_dir, "asset-inventory").inventory().select(*INVENTORY_RULE_COLUMNS)
+
+
 def asset_job_restart(spark: SparkSession, base_dir: str, stop_after: int = 1) -> DataFrame:
     """Recovery drill: the asset job interrupted after batch ``stop_after``
     (the next batch has written, not committed) and restarted; returns the

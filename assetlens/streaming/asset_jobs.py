@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from assetlens import schemas
 from assetlens.functions.times import epoch_ms_text
 from assetlens.operators import alarms as alarm_ops
-from assetlens.operators import asset_state
+from assetlens.operators import asset_state, asset_table
 from assetlens.operators import changes as change_ops
 from assetlens.operators import geo as geo_ops
 from assetlens.operators import inventory as inv_ops
@@ -106,7 +106,7 @@ class AssetScanJob:
         snapshot = inv_ops.inventory_by_ip(inventory, schemas.INVENTORY_COLUMNS)
         self.store.init_version("state", asset_state.snapshot_state(snapshot))
         self.store.init_version("tasks", tasks)
-        self.store.init_version("inventory", inventory)
+        self.store.init_version("inventory", asset_table.first_version(inventory))
         self.labels = Dimension(self.store, "labels", labels_loader, label_refresh_seconds, clock)
         self.labels.current()
 
@@ -148,8 +148,10 @@ class AssetScanJob:
         self.store.append("raised", batch_id, raised)
         self.store.append("alarms", batch_id, alarm_ops.alarm_rows(raised, self.now))
         self.store.write_version("state", batch_id, next_state)
-        state = self.store.read_version("state", batch_id, self.state_schema)
-        self.store.write_version("inventory", batch_id, asset_state.inventory_rows(state, epoch_ms_text(self.now)))
+        stored = self.store.latest_version("inventory", batch_id, _schema(self.spark, asset_table.TABLE_SCHEMA))
+        self.store.write_version("inventory", batch_id, asset_table.next_version(
+            stored, typed, judged if self.feedback else None, epoch_ms_text(self.now)
+        ))
         for df in (raised, labeled, parsed, routed, batch):
             df.unpersist()
 
@@ -180,7 +182,10 @@ class AssetScanJob:
         return self.store.latest_version("tasks", 10**12, schemas.SCAN_TASKS)
 
     def inventory(self) -> DataFrame:
-        return self.store.latest_version("inventory", 10**12, schemas.INVENTORY)
+        """The stored asset table with all its columns, every asset kept."""
+        return asset_table.live_assets(
+            self.store.latest_version("inventory", 10**12, _schema(self.spark, asset_table.TABLE_SCHEMA))
+        )
 
 
 def _run(job, stream: DataFrame, checkpoint: str, stop_after: int | None):

@@ -26,13 +26,12 @@ from pyspark.sql import types as T
 
 from assetlens.operators import traffic as traffic_ops
 from assetlens.operators.sequences import max_before
+from assetlens.operators.traffic import later
 from assetlens.session import prepare
 from assetlens.sources.tables import read_lines
 from assetlens.streaming.runner import run_to_end
 from assetlens.streaming.store import BatchStore
 
-FINAL_BATCH = 999_999_999_999
-
 HWM = T.StructType([T.StructField("max_ts", T.LongType(), True)])
 WINDOWS = T.StructType(
     [
@@ -89,15 +88,15 @@ class TrafficWindowJob:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         events, rejects = traffic_ops.parse_traffic(batch)
         self.store.append("rejects", batch_id, rejects)
-        prev_m = self.store.latest_version("hwm", batch_id, HWM).agg(F.max("max_ts").alias("m")).first()["m"]
-        prev_windows = self.store.latest_version("windows", batch_id, WINDOWS).cache()
+        prev_m = self._before("hwm", batch_id, HWM).agg(F.max("max_ts").alias("m")).first()["m"]
+        prev_windows = self._before("windows", batch_id, WINDOWS).cache()
 
         windowed = max_before(traffic_ops.with_window(events, self.size_ms), "seq", "ts_ms", "_m_local")
         m = F.greatest(F.col("_m_local"), F.lit(prev_m).cast("bigint"))
-        close = F.col("window_end_ms") + F.lit(self.delay_ms)
+        close = later(F.col("window_end_ms"), self.delay_ms)
         cls = (
             F.when(m.isNull() | (m < close), F.lit(traffic_ops.ON_TIME))
-            .when(m < close + F.lit(self.lateness_ms), F.lit(traffic_ops.ALLOWED))
+            .when(m < later(close, self.lateness_ms), F.lit(traffic_ops.ALLOWED))
             .otherwise(F.lit(traffic_ops.TOO_LATE))
         )
         classed = windowed.withColumn("class", cls).cache()
@@ -142,7 +141,7 @@ class TrafficWindowJob:
             F.coalesce("emitted", F.lit(False)).alias("emitted"),
         )
         closed = (
-            F.lit(m_after).cast("bigint") >= F.col("window_end_ms") + F.lit(self.delay_ms)
+            F.lit(m_after).cast("bigint") >= later(F.col("window_end_ms"), self.delay_ms)
             if m_after is not None else F.lit(False)
         )
         due = updated.filter(closed & ~F.col("emitted") & F.col("on_sum").isNotNull())
@@ -154,7 +153,7 @@ class TrafficWindowJob:
 
         emitted = F.col("emitted") | (closed & F.col("on_sum").isNotNull())
         expired = (
-            F.lit(m_after).cast("bigint") >= F.col("window_end_ms") + F.lit(self.delay_ms + self.lateness_ms)
+            F.lit(m_after).cast("bigint") >= later(F.col("window_end_ms"), self.delay_ms + self.lateness_ms)
             if m_after is not None else F.lit(False)
         )
         keep = updated.withColumn("emitted", emitted).filter(~(expired & F.col("emitted"))).filter(
@@ -167,16 +166,38 @@ class TrafficWindowJob:
 
     # end of input ---------------------------------------------------------------
 
+    def _before(self, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        """The state before a batch: after an end of input, if that came last."""
+        batches = [v for v in self.store.versions("hwm") if v < batch_id]
+        last = batches[-1] if batches else -1
+        if last in self.store.versions("ended_hwm"):
+            return self.store.read_version(f"ended_{table}", last, schema)
+        return self.store.latest_version(table, batch_id, schema)
+
     def finish(self) -> None:
-        """The input has ended: emit the on-time total of every open window."""
-        last = self.store.latest_version("windows", FINAL_BATCH, WINDOWS)
-        due = last.filter(~F.col("emitted") & F.col("on_sum").isNotNull()).select(
+        """The input has ended: emit the on-time total of every open window.
+
+        The watermark moves to the end of the last open window, and the state
+        says so.  If more input follows after all, its rows for these windows
+        are late: each gives an updated total or goes to the late rows.
+        """
+        batches = self.store.versions("hwm")
+        if not batches or batches[-1] in self.store.versions("ended_hwm"):
+            return
+        last = batches[-1]
+        windows = self.store.read_version("windows", last, WINDOWS)
+        is_due = ~F.col("emitted") & F.col("on_sum").isNotNull()
+        due = windows.filter(is_due).select(
             "protocol", "window_start_ms", "window_end_ms", F.lit(0).alias("firing"), F.col("on_sum").alias("traffic")
         )
-        self.store.append("firings", FINAL_BATCH, due)
+        self.store.append("final_firings", last, due)
+        self.store.write_version("ended_windows", last, windows.withColumn("emitted", F.col("emitted") | is_due))
+        open_until = windows.filter(is_due).select(later(F.col("window_end_ms"), self.delay_ms).alias("max_ts"))
+        reached = self.store.read_version("hwm", last, HWM).unionByName(open_until)
+        self.store.write_version("ended_hwm", last, reached.agg(F.max("max_ts").alias("max_ts")))
 
     def firings(self) -> DataFrame:
-        return self.store.appended("firings", FIRINGS)
+        return self.store.appended("firings", FIRINGS).unionByName(self.store.appended("final_firings", FIRINGS))
 
     def late(self) -> DataFrame:
         return self.store.appended("late", LATE)

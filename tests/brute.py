@@ -458,8 +458,24 @@ def asset_scan_job(base, feedback=True, now_ms="1773014400000"):
     events += [((s["received_at"], 1, s["seq"]), "s", s) for s in parsed(base)]
     applied = set()
     out = []
+    table = [dict(r) for r in load(base, "asset_inventory")]
+    last_change = {}
+
+    def replace(image, put, at):
+        """Take an asset out of the table and, if asked to, put its new row in."""
+        asset = image and as_text(image.get("asset_id"))
+        if asset is None or last_change.get(asset, ((),)) >= at:
+            return
+        last_change[asset] = at
+        table[:] = [r for r in table if r["asset_id"] != asset] + [dict(image)] * put
+
     for _, kind, e in sorted(events, key=lambda x: x[0]):
         if kind == "c":
+            at = tuple((x is not None, x) for x in e["pos"])
+            if e["op"] in ("d", "u"):
+                replace(e["before"], 0, (at, 0))
+            if e["op"] in ("r", "c", "u"):
+                replace(e["after"], 1, (at, 1))
             if e["pos"] in applied:
                 continue
             applied.add(e["pos"])
@@ -472,10 +488,17 @@ def asset_scan_job(base, feedback=True, now_ms="1773014400000"):
         out += [(e["seq"], e["task_id"], e["ip"], a) for a in alarms_for(e, row, row is not None, bl)]
         if feedback:
             labels = ",".join(str(i) for i in label_ids(e, dic))
+            written = {"ips": e["ip"], "ip_address": e["ip"], "os_info": e["os_info"], "collection_time": now_ms, "type": labels}
+            if row is None:
+                table[:] = [r for r in table if r["asset_id"] != e["ip"]] + [{"asset_id": e["ip"], **written}]
+            else:
+                for r in table:
+                    if r.get("ips") == e["ip"]:
+                        r.update(written)
             if row is None:
                 row = {"asset_id": e["ip"], "attribution_group": None, "responsible_person": None,
                        "is_permitted": None}
             row = dict(row, ips=e["ip"], ip_address=e["ip"], os_info=e["os_info"], collection_time=now_ms,
                        type=labels)
             state[e["ip"]] = row
-    return out, state
+    return out, table

@@ -132,3 +132,22 @@ def test_labels_beyond_the_broadcast_limit(spark, base, monkeypatch):
            [(s["seq"], i, names[i][1], names[i][2]) for s in scans for i in brute.label_ids(s, dic)])
     expect(rows(assets.collect_label_ids(spark, base)),
            [(s["seq"], ",".join(str(i) for i in brute.label_ids(s, dic))) for s in scans])
+
+
+KINDS = {  # event type and description of each alarm kind
+    "OPEN_PORT": ("caeb35e1f83740cdae23256c43993ce3", "开放了超过阈值数量的端口/服务"),
+    "ASSET_CHANGE": ("4e9c17e2ce384e62b6c9513363734c03", "疑似资产被替换"),
+    "ASSET_NO_GROUP": ("20f75493ed6545599b6243e05acb8e64", "资产未配置所属单位、责任人"),
+    "ASSET_UNKNOWN": ("0340328f7c3349298f723391676d0b04", "未在纳管范围内却已经在线联网的资产"),
+    "PROESS": ("8e498d7349094e49a245c33ca1139471", "由后门、木马、病毒等恶意程序引起的端口进程异常变化"),
+}
+
+
+def test_writes_survive_a_repeated_batch(spark, small, tmp_path):
+    want = sorted((a[0], *KINDS[a[3].removeprefix("ABNORMAL_")]) for a in brute.evaluate_alarms(small))
+    for _ in range(2):
+        got = assets.write_alarms(spark, small, target=f"{tmp_path}", batch_id=3)
+        expect(rows(got, ["seq", "event_type", "event_description"]), want)
+        assets.upsert_inventory(spark, small, target=f"{tmp_path}", version=1)
+    assert spark.read.parquet(f"{tmp_path}/alarms").count() == len(want)
+    assert len(spark.read.parquet(f"{tmp_path}/inventory/v=000000000001").columns) == 35

@@ -21,7 +21,7 @@ def _plan(df) -> str:
 
 
 BATCH_PLANS = [
-    assets.evaluate_alarms, assets.write_labeled_scans, assets.evaluate_scan_history, assets.upsert_inventory,
+    assets.evaluate_alarms, assets.labeled_scan_rows, assets.evaluate_scan_history, assets.next_inventory,
     changes.enrich_as_of, changes.filter_known_users, events.late_window_updates, events.detect_repeats,
 ]
 

@@ -7,6 +7,7 @@ import os
 
 import brute
 import pytest
+from pyspark.sql import functions as F
 from helpers import expect, rows
 
 from assetlens.plans import assets, changes, events, streams
@@ -60,9 +61,9 @@ def test_asset_job_outputs(spark, asset_runs, base):
     assert rows(job.tasks()) == rows(assets.finish_tasks(spark, base))
     assert rows(job.labeled_scans()) == rows(assets.write_labeled_scans(spark, base))
     assert rows(job.rejects()) == rows(assets.scan_rejects(spark, base))
-    _, state = brute.asset_scan_job(base)
-    cols = ["ips", "os_info", "type", "attribution_group", "responsible_person", "is_permitted"]
-    expect(rows(job.inventory(), cols), [tuple(brute.as_text(r.get(c)) for c in cols) for r in state.values()])
+    _, table = brute.asset_scan_job(base)
+    cols = ["asset_id", "ips", "os_info", "type", "attribution_group", "responsible_person", "is_permitted"]
+    expect(rows(job.inventory(), cols), [tuple(brute.as_text(r.get(c)) for c in cols) for r in table])
 
 
 def test_scan_alarms_without_feedback(spark, base):
@@ -137,3 +138,38 @@ def test_read_lines_stream_equals_batch(spark, base):
     got = store.appended("lines", read_lines(spark, source).schema)
     assert rows(got) == rows(assets.read_lines(spark, base))
     assert len(store.spark.read.parquet(store.path("lines")).select("batch").distinct().collect()) >= 3
+
+
+def test_asset_table_keeps_every_asset(spark, base):
+    """Without scans and changes, rows that share an address or have none stay."""
+    from assetlens import schemas
+    from assetlens.operators import asset_table, changes as change_ops
+    from assetlens.sources.tables import read_table
+
+    stored = read_table(spark, base, "asset_inventory")
+    none = change_ops.parse_envelopes(spark.createDataFrame([], "seq long, received_at timestamp, value string"))
+    typed = change_ops.type_changes(none, schemas.INVENTORY, "assetdb", "assets_base")
+    scans = spark.createDataFrame([], "seq long, received_at timestamp, ip string, os_info string, label_id string, known boolean")
+    after = asset_table.next_version(asset_table.first_version(stored), typed, scans, F.lit("0"))
+    assert rows(asset_table.live_assets(after)) == rows(stored)
+
+
+def test_windows_fire_first_once_when_input_goes_on(spark, tmp_path):
+    """Traffic lines made up for the test arrive after the input seemed to have ended."""
+    from assetlens.streaming.traffic_jobs import run_traffic_job
+
+    def land(seq, *lines):
+        data = [(seq + i, line) for i, line in enumerate(lines)]
+        table = spark.createDataFrame(data, "seq long, line string").withColumn("received_at", F.lit(None).cast("timestamp"))
+        table.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+
+    land(0, "http,1,1000", "http,2,2000")
+    run = lambda finish: run_traffic_job(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/check", finish=finish)
+    expect(rows(run(True).firings()), [("http", 0, 10_000, 0, 3.0)])
+    land(2, "http,4,3000", "http,8,25000")
+    job = run(False)
+    expect(rows(job.firings()), [("http", 0, 10_000, 0, 3.0), ("http", 0, 10_000, 1, 7.0)])
+    land(4, "http,16,26000")
+    run(True)
+    job = run(True)
+    expect(rows(job.firings()), [("http", 0, 10_000, 0, 3.0), ("http", 0, 10_000, 1, 7.0), ("http", 20_000, 30_000, 0, 24.0)])
