@@ -53,13 +53,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir`` as configured by the
-    operators of the cluster.  Only when it is unset (a laptop or a test) a
-    fresh local folder is taken and registered as the checkpoint folder.
+    operators of the cluster; without it a cluster cannot run jobs that keep
+    state, as its machines share no other folder.  Only a local session (a
+    laptop or a test) gets a fresh local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="assetlens-"))
         configured = spark.sparkContext.getCheckpointDir()
     return configured

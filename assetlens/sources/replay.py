@@ -10,12 +10,19 @@ which is what jobs joining two streams by arrival time expect.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one landed file has, about; larger inputs get more files.
+FILE_ROWS = 1_000_000
+
 
-def cut_points(df: DataFrame, order_col: str, parts: int, error: float = 0.0) -> list:
-    """``parts - 1`` boundaries splitting ``order_col`` into near-equal parts."""
+def cut_points(df: DataFrame, order_col: str, parts: int, error: float = 0.001) -> list:
+    """Boundaries splitting ``order_col`` into ``parts`` near-equal parts, or
+    more where the input needs them (see :data:`FILE_ROWS`)."""
+    parts = max(parts, math.ceil(df.count() / FILE_ROWS))
     if parts <= 1:
         return []
     probs = [i / parts for i in range(1, parts)]
@@ -46,13 +53,13 @@ def time_bounds(df: DataFrame, parts: int) -> list:
 
 def land_by_time(df: DataFrame, folder: str, bounds_micros: list) -> int:
     """Land a ``received_at`` source in files cut at the given times."""
-    staged = df.withColumn("_t", F.unix_micros("received_at"))
+    at = F.col("received_at")
     edges = [None, *bounds_micros, None]
     for lo, hi in zip(edges, edges[1:]):
-        part = staged
+        part = df
         if lo is not None:
-            part = part.filter(F.col("_t") > F.lit(lo))
+            part = part.filter(at > F.timestamp_micros(F.lit(int(lo))))
         if hi is not None:
-            part = part.filter(F.col("_t") <= F.lit(hi))
-        part.drop("_t").sortWithinPartitions("seq").coalesce(1).write.mode("append").parquet(folder)
+            part = part.filter(at <= F.timestamp_micros(F.lit(int(hi))))
+        part.sortWithinPartitions("seq").coalesce(1).write.mode("append").parquet(folder)
     return len(edges) - 1
