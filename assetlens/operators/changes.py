@@ -214,7 +214,7 @@ def state_as_of(
     key: str,
     columns: list[str],
     snapshot: DataFrame | None = None,
-    bounds: tuple[int, int] | None = None,
+    edges: list[int] | None = None,
 ) -> DataFrame:
     """Facts plus ``_state``: the key's row image as the changes received at or
     before each fact left it (changes first on equal ``received_at``).
@@ -223,8 +223,8 @@ def state_as_of(
     key is absent).  Later changes never revise a fact's state.  The state is
     a running maximum of events in arrival order, computed in bounded time
     buckets (see :func:`running_max_within`), so a hot key is not gathered
-    into one task.  ``bounds`` are time-bucket bounds over arrival time in
-    epoch microseconds (see :func:`assetlens.operators.sequences.bucket_width`).
+    into one task.  ``edges`` are time-bucket edges over arrival time in
+    epoch microseconds (see :func:`assetlens.operators.sequences.bucket_edges`).
     """
     events = change_events(changes, key, columns)
     payload_type = T.StructType([facts.schema[c] for c in facts.columns])
@@ -247,7 +247,7 @@ def state_as_of(
         F.struct(*[F.col(c) for c in facts.columns]).alias("_payload"),
     )
     both = ev_rows.unionByName(fact_rows)
-    ran = running_max_within(both, ["_k"], ["_t", "_tb", "_s"], "_ev", "_state", time_col="_t", bounds=bounds)
+    ran = running_max_within(both, ["_k"], ["_t", "_tb", "_s"], "_ev", "_state", time_col="_t", edges=edges)
     out = ran.filter(F.col("_fact").isNotNull()).select(
         *[F.col(f"_payload.{c}").alias(c) for c in facts.columns], "_state"
     )

@@ -20,10 +20,11 @@ def pin_columns(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans into fewer partitions than there are cores.
+    """Spread an input that scans into far fewer partitions than there are cores.
 
-    Large tables already scan into many splits and are left alone; a small
-    table stored as a single file would otherwise be parsed by one task.
+    A small table stored as a single file would otherwise be parsed by one
+    task.  Tables that keep a quarter of the cores busy are not worth the
+    shuffle and are left alone.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -31,4 +32,4 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if splits * 4 <= cores else df

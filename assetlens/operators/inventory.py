@@ -3,7 +3,9 @@
 The inventory grows with the estate, so it is never force-broadcast: joins
 against it are left to the planner, with adaptive execution converting to a
 broadcast when the real size allows and splitting the hot scan addresses
-(skew join) when it does not.
+(skew join) when it does not.  It can only split a join whose inputs come
+straight from a shuffle, so the lookup joins on the address and its hash: the
+one-row-per-address aggregate is then shuffled again, small as it is.
 """
 
 from __future__ import annotations
@@ -37,10 +39,11 @@ def enrich_with_inventory(
     The scan address is compared exactly and untrimmed.
     """
     stored = current.select(
-        F.col(key).alias("_inv_key"), *[F.col(c).alias(f"inv_{c}") for c in ENRICH_COLUMNS]
+        F.col(key).alias("_inv_key"), F.xxhash64(key).alias("_inv_hash"), *[F.col(c).alias(f"inv_{c}") for c in ENRICH_COLUMNS]
     )
-    joined = scans.join(stored, F.col(ip_col) == F.col("_inv_key"), "left")
-    return joined.withColumn("known", F.col("_inv_key").isNotNull()).drop("_inv_key")
+    same = (F.xxhash64(ip_col) == F.col("_inv_hash")) & (F.col(ip_col) == F.col("_inv_key"))
+    joined = scans.join(stored, same, "left")
+    return joined.withColumn("known", F.col("_inv_key").isNotNull()).drop("_inv_key", "_inv_hash")
 
 
 def split_new_and_known(enriched: DataFrame):

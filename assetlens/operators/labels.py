@@ -1,10 +1,12 @@
 """Software labels: keyword dictionary, fingerprints and keyword matching.
 
 A label applies to a scan when one of its keywords, lower-cased, occurs in
-the scan's lower-cased fingerprint text.  The dictionary is a small,
-bounded dimension table: after a row-count check it is grouped to one entry
-per label id and shipped with the tasks as a scalar subquery, so matching
-is a per-row projection that never shuffles the scans.
+the scan's lower-cased fingerprint text.  The dictionary is a dimension
+table: after a row-count check it is grouped to one entry per label id and
+shipped with the tasks as a scalar subquery, so matching is a per-row
+projection that never shuffles the scans.  Trying every keyword on every
+text is too slow for a large dictionary; there, texts and keywords meet by
+equal pieces of three characters first.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from assetlens.operators.common import pin_columns
 from assetlens.operators.sizing import is_small
 
-MAX_BROADCAST_LABELS = 100_000
+MAX_BROADCAST_LABELS = 10_000
 
 
 def label_dictionary(label_defs: DataFrame, label_keywords: DataFrame) -> DataFrame:
@@ -103,12 +105,23 @@ def _with_matches(scans: DataFrame, dictionary: DataFrame) -> DataFrame:
     return pinned.withColumn("_matches", matches).drop("_text", "_dict")
 
 
-def _joined(scans: DataFrame, dictionary: DataFrame, how: str) -> DataFrame:
-    """Exact path for a dictionary too large to ship with every task: a
-    nested-loop theta join against the per-label keyword lists."""
-    text = pin_columns(scans, _text=F.lower(fingerprint_expr()))
-    cond = F.exists(F.col("_keywords"), lambda k: F.col("_text").contains(k))
-    return text.join(_labels_by_id(dictionary), cond, how).drop("_text", "_keywords")
+def _found_by_pieces(scans: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(seq, id, label_1, label_2)`` of all matches, for a large dictionary.
+
+    A text that contains a keyword contains its first three characters (or
+    all of a shorter one), so an equi-join on such pieces finds all
+    candidates; the whole keyword is then looked for in the text.
+    """
+    texts = scans.select("seq", F.lower(fingerprint_expr()).alias("_text"))
+    pieces = F.array_distinct(
+        F.concat(F.array(F.lit("")), *[F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in (1, 2, 3)])
+    )
+    keywords = _labels_by_id(dictionary).select("id", "label_1", "label_2", F.explode("_keywords").alias("_keyword"))
+    candidates = texts.select("seq", F.explode(pieces).alias("_piece")).join(
+        keywords.withColumn("_piece", F.substring("_keyword", 1, 3)), "_piece"
+    )
+    found = candidates.join(texts, "seq").where(F.col("_text").contains(F.col("_keyword")))
+    return found.select("seq", "id", "label_1", "label_2").distinct()
 
 
 def _fits(dictionary: DataFrame) -> bool:
@@ -125,7 +138,7 @@ def match_labels(scans: DataFrame, dictionary: DataFrame) -> DataFrame:
     if _fits(dictionary):
         found = _with_matches(narrow, dictionary).select("seq", F.explode("_matches").alias("_m"))
         return found.select("seq", "_m.id", "_m.label_1", "_m.label_2")
-    return _joined(narrow, dictionary, "inner").select("seq", "id", "label_1", "label_2")
+    return _found_by_pieces(narrow, dictionary)
 
 
 def _fingerprint_inputs() -> list[str]:
@@ -140,15 +153,13 @@ def collect_label_ids(scans: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     Every scan is kept; one with no match gets ``''``.  With a dictionary
     within the size limit this is a projection (see :func:`_with_matches`);
-    beyond it, a left theta join whose matches are folded back per scan by
-    one aggregation on the unique ``seq``.
+    beyond it, the matches are joined back on the unique ``seq``.
     """
     if _fits(dictionary):
         ids = F.array_join(F.array_sort(F.transform(F.col("_matches"), lambda m: m["id"])), ",")
         return _with_matches(scans, dictionary).withColumn("label_id", ids).drop("_matches")
-    cols = [c for c in scans.columns if c != "seq"]
-    folded = _joined(scans, dictionary, "left").groupBy("seq").agg(
-        *[F.first(c).alias(c) for c in cols],
-        F.array_join(F.sort_array(F.collect_set("id")), ",").alias("label_id"),
+    found = _found_by_pieces(scans, dictionary).groupBy("seq").agg(
+        F.array_join(F.sort_array(F.collect_set("id")), ",").alias("label_id")
     )
-    return folded.select("seq", *cols, "label_id")
+    joined = scans.join(found, "seq", "left")
+    return joined.select(*scans.columns, F.coalesce("label_id", F.lit("")).alias("label_id"))

@@ -40,13 +40,13 @@ def parse_with_dead_letters(lines: DataFrame, value_col: str = "value", keep: li
     return records, dead
 
 
-def filter_known_users(records: DataFrame, user_changes: DataFrame, bounds=None) -> DataFrame:
+def filter_known_users(records: DataFrame, user_changes: DataFrame, edges=None) -> DataFrame:
     """Records whose name is live in the user table as of their arrival.
 
     ``records`` has ``seq``, ``received_at`` and ``name``; ``user_changes``
     are typed ``test.user`` changes with ``(id, name)`` images.  Duplicates
     are kept; each hit reports ``<name>: 信息完全！``.
     """
-    seen = state_as_of(records, "name", user_changes, "name", ["id", "name"], bounds=bounds)
+    seen = state_as_of(records, "name", user_changes, "name", ["id", "name"], edges=edges)
     hits = seen.filter(F.coalesce(F.col("_state.live"), F.lit(False)))
     return hits.select("seq", "name", F.concat(F.col("name"), F.lit(KNOWN_SUFFIX)).alias("message"))

@@ -14,31 +14,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assetlens.operators.sizing import broadcast_if_small
-
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BROADCAST_BUCKETS = 5_000_000
 
 
-def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
-    """``(origin, width)`` so that ``(order - origin) // width`` buckets hold
-    about ``rows_per_bucket`` rows if the order values are evenly spread.
+def bucket_edges(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[int]:
+    """Ascending values that cut ``order_col`` into buckets of about ``rows_per_bucket`` rows.
 
-    Reads only the order column (one small aggregate job).
+    The cuts are approximate quantiles, so outlying values and bursts leave
+    the buckets even.  An input of one bucket has no edges.  Reads only the
+    order column; the driver holds one number per bucket.
     """
-    stats = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if lo is None:
-        return 0, 1
-    buckets = max(1, -(-n // rows_per_bucket))
-    width = max(1, (hi - lo) // buckets + 1)
-    return lo, width
-
-
-def bucket_of(order: Column, origin: int, width: int) -> Column:
-    return F.floor((order - F.lit(origin)) / F.lit(width)).cast("bigint")
+    buckets = -(-df.count() // rows_per_bucket)
+    if buckets <= 1:
+        return []
+    shares = [i / buckets for i in range(1, buckets)]
+    return sorted({int(edge) for edge in df.approxQuantile(order_col, shares, 0.25 / buckets)})
+
+
+def bucket_of(order: Column, edges: list[int]) -> Column:
+    """How many edges are not above ``order``, by binary search (0 for null)."""
+    if not edges:
+        return F.lit(0)
+    values = F.split(F.lit(",".join(map(str, edges))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(edges).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda found, step: F.when(F.get(values, found + step - 1) <= order, found + step).otherwise(found)
+    )
 
 
 def previous_within(
@@ -48,17 +49,17 @@ def previous_within(
     value_cols: list[str],
     out_col: str = "prev",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: tuple[int, int] | None = None,
+    edges: list[int] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: a struct of ``value_cols`` of the previous row within
     ``keys`` in ``order_col`` order (null for a key's first row).
 
-    ``order_col`` must be unique within a key.  ``bounds`` is ``(origin,
-    width)`` from :func:`bucket_width`, best computed on the raw source
-    column; by default it is computed on ``df``.
+    ``order_col`` must be unique within a key.  ``edges`` come from
+    :func:`bucket_edges`, best computed on the raw source column; by default
+    they are computed on ``df``.
     """
-    origin, width = bounds or bucket_width(df, order_col, rows_per_bucket)
-    b = df.withColumn("_bucket", bucket_of(F.col(order_col), origin, width))
+    edges = bucket_edges(df, order_col, rows_per_bucket) if edges is None else edges
+    b = df.withColumn("_bucket", bucket_of(F.col(order_col), edges))
     values = F.struct(*[F.col(c) for c in value_cols])
     local = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
     b = b.withColumn("_local_prev", F.lag(values).over(local)).withColumn(
@@ -80,18 +81,18 @@ def max_before(
     value_col: str,
     out_col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: tuple[int, int] | None = None,
+    edges: list[int] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over all rows earlier in
     ``order_col`` order, across the whole table (null for the first row).
 
     Each bucket's running maximum is a window over that bucket only; the
-    maxima of earlier buckets come from a one-row-per-bucket table, which is
-    broadcast after a row-count check.  ``bounds`` as in
+    maxima of earlier buckets come from a table with one row per bucket, which
+    is no larger than the list of edges and so is broadcast.  ``edges`` as in
     :func:`previous_within`.
     """
-    origin, width = bounds or bucket_width(df, order_col, rows_per_bucket)
-    b = df.withColumn("_bucket", bucket_of(F.col(order_col), origin, width))
+    edges = bucket_edges(df, order_col, rows_per_bucket) if edges is None else edges
+    b = df.withColumn("_bucket", bucket_of(F.col(order_col), edges))
     local = (
         Window.partitionBy("_bucket")
         .orderBy(order_col)
@@ -105,8 +106,7 @@ def max_before(
     )
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
-    carry = broadcast_if_small(carry, MAX_BROADCAST_BUCKETS)
-    joined = b.join(carry, "_bucket", "left")
+    joined = b.join(F.broadcast(carry), "_bucket", "left")
     return joined.withColumn(out_col, F.greatest("_local_max", "_carry")).drop(
         "_bucket", "_local_max", "_carry", "_is_last"
     )
@@ -144,7 +144,7 @@ def running_max_within(
     out_col,
     time_col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: tuple[int, int] | None = None,
+    edges: list[int] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over the rows of the same
     ``keys`` up to and including this one in ``order_cols`` order.
@@ -158,8 +158,8 @@ def running_max_within(
     """
     values = [value_col] if isinstance(value_col, str) else list(value_col)
     outs = [out_col] if isinstance(out_col, str) else list(out_col)
-    origin, width = bounds or bucket_width(df, time_col, rows_per_bucket)
-    b = df.withColumn("_bucket", bucket_of(F.col(time_col), origin, width))
+    edges = bucket_edges(df, time_col, rows_per_bucket) if edges is None else edges
+    b = df.withColumn("_bucket", bucket_of(F.col(time_col), edges))
     local = (
         Window.partitionBy(*keys, "_bucket")
         .orderBy(*order_cols)

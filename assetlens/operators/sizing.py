@@ -3,11 +3,8 @@
 A side is broadcast only when a count proves it small; otherwise the caller's
 join runs as an ordinary shuffle join and adaptive execution may still pick
 a broadcast at run time from real sizes.  Counts are taken only on
-dimension-sized inputs (ranges, dictionaries, blacklists), never on facts.
-
-A decision is remembered for the same logical plan over the same input
-files, so a streaming job does not recount an unchanged dimension every
-micro-batch; new or replaced files give a new decision.
+dimension-sized inputs (ranges, dictionaries, blacklists), never on facts,
+and afresh for every plan, as a dimension may have been replaced.
 """
 
 from __future__ import annotations
@@ -15,19 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_decisions: dict[tuple, bool] = {}
-
-
-def _key(df: DataFrame, max_rows: int) -> tuple:
-    return (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-
 
 def is_small(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (reads at most that many)."""
-    key = _key(df, max_rows)
-    if key not in _decisions:
-        _decisions[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _decisions[key]
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

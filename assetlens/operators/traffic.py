@@ -91,13 +91,13 @@ def report_text(start_ms, end_ms, traffic):
 
 
 def lateness_classes(
-    events: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = 0, lateness_ms: int = 2000, bounds=None
+    events: DataFrame, size_ms: int = WINDOW_MS, delay_ms: int = 0, lateness_ms: int = 2000, edges=None
 ) -> DataFrame:
     """Events plus windows, ``max_before_ms`` (``M``) and ``class``.
 
-    ``bounds`` are the arrival-order bucket bounds over ``seq``.
+    ``edges`` are the arrival-order bucket edges over ``seq``.
     """
-    windowed = max_before(with_window(events, size_ms), "seq", "ts_ms", "max_before_ms", bounds=bounds)
+    windowed = max_before(with_window(events, size_ms), "seq", "ts_ms", "max_before_ms", edges=edges)
     m = F.col("max_before_ms")
     close = later(F.col("window_end_ms"), delay_ms)
     cls = (

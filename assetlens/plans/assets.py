@@ -321,7 +321,7 @@ def write_alarms(
     return appended(spark, "alarms", alarm_ops.alarm_rows(evaluate_alarms(spark, base_dir, threshold), now), target, batch_id)
 
 
-def history_judged(scans: DataFrame, current: DataFrame, blacklist: DataFrame, bounds=None) -> DataFrame:
+def history_judged(scans: DataFrame, current: DataFrame, blacklist: DataFrame, edges=None) -> DataFrame:
     """Scans judged against the inventory as left by earlier scans of the host.
 
     A host's first scan sees the stored row; every later scan sees a known
@@ -329,7 +329,7 @@ def history_judged(scans: DataFrame, current: DataFrame, blacklist: DataFrame, b
     come from the stored row (null when it had none).
     """
     with_prev = inv_ops.enrich_with_inventory(
-        previous_within(scans, ["ip"], "seq", ["os_info"], out_col="_prev", bounds=bounds), current
+        previous_within(scans, ["ip"], "seq", ["os_info"], out_col="_prev", edges=edges), current
     )
     later = F.col("_prev").isNotNull()
     judged = (
@@ -347,7 +347,7 @@ def evaluate_scan_history(spark: SparkSession, base_dir: str, threshold: int = T
         stages.parsed(spark, base_dir),
         stages.current_inventory(spark, base_dir),
         read_table(spark, base_dir, "ip_blacklist"),
-        bounds=stages.seq_bounds(spark, base_dir, "scan_messages"),
+        edges=stages.seq_edges(spark, base_dir, "scan_messages"),
     )
     return alarm_ops.evaluate_alarms(judged, threshold)
 

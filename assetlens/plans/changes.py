@@ -81,7 +81,7 @@ def scans_as_of(spark: SparkSession, base_dir: str, scans: DataFrame) -> DataFra
     state_cols = [c for c in INVENTORY_RULE_COLUMNS]
     seen = change_ops.state_as_of(
         scans, "ip", asset_changes(spark, base_dir), "ips", state_cols, snapshot_by_ip(spark, base_dir, state_cols),
-        bounds=stages.arrival_bounds(spark, base_dir, ["scan_messages", "change_log"]),
+        edges=stages.arrival_edges(spark, base_dir, ["scan_messages", "change_log"]),
     )
     live = F.coalesce(F.col("_state.live"), F.lit(False))
     out = seen.withColumn("known", live)
@@ -116,8 +116,8 @@ def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_known_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name records whose name exists in the user table as of their arrival."""
     records, _ = name_records(spark, base_dir)
-    bounds = stages.arrival_bounds(spark, base_dir, ["name_lines", "change_log"])
-    return name_ops.filter_known_users(records, user_changes(spark, base_dir), bounds=bounds)
+    edges = stages.arrival_edges(spark, base_dir, ["name_lines", "change_log"])
+    return name_ops.filter_known_users(records, user_changes(spark, base_dir), edges=edges)
 
 
 # Reference SQL (DuckDB dialect) for the name parsing plans.

@@ -47,7 +47,7 @@ def lateness(spark: SparkSession, base_dir: str, size_ms: int = WINDOW_MS, delay
              lateness_ms: int = 2000) -> DataFrame:
     return traffic_ops.lateness_classes(
         parse_traffic(spark, base_dir), size_ms, delay_ms, lateness_ms,
-        bounds=stages.seq_bounds(spark, base_dir, "traffic_logs"),
+        edges=stages.seq_edges(spark, base_dir, "traffic_logs"),
     )
 
 

@@ -29,21 +29,21 @@ def lines(spark: SparkSession, base_dir: str, name: str = "scan_messages") -> Da
     return read_lines(spark, table_path(base_dir, name))
 
 
-def seq_bounds(spark: SparkSession, base_dir: str, name: str):
-    """Arrival-order bucket bounds from a stored table's ``seq`` column alone."""
-    from assetlens.operators.sequences import bucket_width
+def seq_edges(spark: SparkSession, base_dir: str, name: str):
+    """Arrival-order bucket edges from a stored table's ``seq`` column alone."""
+    from assetlens.operators.sequences import bucket_edges
 
-    return bucket_width(read_table(spark, base_dir, name).select("seq"), "seq")
+    return bucket_edges(read_table(spark, base_dir, name).select("seq"), "seq")
 
 
-def arrival_bounds(spark: SparkSession, base_dir: str, names: list[str]):
-    """Arrival-time bucket bounds (epoch micros) over several stored tables."""
+def arrival_edges(spark: SparkSession, base_dir: str, names: list[str]):
+    """Arrival-time bucket edges (epoch micros) over several stored tables."""
     from functools import reduce
 
-    from assetlens.operators.sequences import bucket_width
+    from assetlens.operators.sequences import bucket_edges
 
     times = [read_table(spark, base_dir, n).select(F.unix_micros("received_at").alias("_t")) for n in names]
-    return bucket_width(reduce(lambda a, b: a.unionByName(b), times), "_t")
+    return bucket_edges(reduce(lambda a, b: a.unionByName(b), times), "_t")
 
 
 def routed(spark: SparkSession, base_dir: str) -> DataFrame:

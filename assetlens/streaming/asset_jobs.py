@@ -36,7 +36,7 @@ from assetlens.operators import inventory as inv_ops
 from assetlens.operators import labels as label_ops
 from assetlens.operators import names as name_ops
 from assetlens.operators import scans as scan_ops
-from assetlens.operators.sequences import bucket_width
+from assetlens.operators.sequences import bucket_edges
 from assetlens.plans.assets import labeled_export
 from assetlens.session import prepare
 from assetlens.sources.dimension import Dimension
@@ -141,8 +141,8 @@ class AssetScanJob:
         rows = asset_state.merge_rows(asset_state.scan_rows(facts, feedback=self.feedback),
                                       asset_state.change_rows(typed))
         prev = self.store.latest_version("state", batch_id, self.state_schema)
-        bounds = bucket_width(batch.select(F.unix_micros("received_at").alias("_t")), "_t")
-        judged, next_state = asset_state.advance(prev, rows, bounds=bounds)
+        edges = bucket_edges(batch.select(F.unix_micros("received_at").alias("_t")), "_t")
+        judged, next_state = asset_state.advance(prev, rows, edges=edges)
         flagged = alarm_ops.flag_blacklisted(judged, self.blacklist)
         raised = alarm_ops.evaluate_alarms(flagged, self.threshold).cache()
         self.store.append("raised", batch_id, raised)
@@ -286,8 +286,8 @@ class UserLookupJob:
             asset_state.change_rows(typed, "name", self.COLUMNS),
         )
         prev = self.store.latest_version("state", batch_id, self.state_schema)
-        bounds = bucket_width(batch.select(F.unix_micros("received_at").alias("_t")), "_t")
-        judged, next_state = asset_state.advance(prev, rows, key="name", rule_fields=[], bounds=bounds)
+        edges = bucket_edges(batch.select(F.unix_micros("received_at").alias("_t")), "_t")
+        judged, next_state = asset_state.advance(prev, rows, key="name", rule_fields=[], edges=edges)
         hits = judged.filter("known").select(
             "seq", "name", F.concat(F.col("name"), F.lit(name_ops.KNOWN_SUFFIX)).alias("message")
         )

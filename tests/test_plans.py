@@ -49,7 +49,43 @@ def test_labels_add_no_shuffle(spark, small, monkeypatch):
     assert "hashpartitioning(seq" not in within_limit and "NestedLoopJoin" not in within_limit
     monkeypatch.setattr(labels, "MAX_BROADCAST_LABELS", 0)
     beyond_limit = plan()
-    assert "hashpartitioning(seq" in beyond_limit and "NestedLoopJoin" in beyond_limit
+    assert "hashpartitioning(seq" in beyond_limit and "NestedLoopJoin" not in beyond_limit
+
+
+def test_hot_address_is_split_in_the_inventory_lookup(spark):
+    """Without broadcasts, the tasks that look up an address with most of the scans are split."""
+    from pyspark.sql import functions as F
+
+    from assetlens.operators.inventory import ENRICH_COLUMNS, enrich_with_inventory, inventory_by_ip
+
+    scans = spark.range(200_000, numPartitions=8).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 > 0, "10.0.0.1").otherwise(F.concat(F.lit("h"), F.col("id") % 5000)).alias("ip"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    )
+    inventory = spark.range(5000).select(
+        F.col("id").cast("string").alias("asset_id"),
+        F.when(F.col("id") == 1, "10.0.0.1").otherwise(F.concat(F.lit("h"), "id")).alias("ips"),
+        *[F.lit("x").alias(c) for c in ENRICH_COLUMNS],
+    )
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200KB",
+    }
+    before = {key: spark.conf.get(key, None) for key in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        joined = enrich_with_inventory(scans, inventory_by_ip(inventory, ["asset_id", "ips", *ENRICH_COLUMNS]))
+        rows = joined.collect()
+        assert len(rows) == 200_000
+        assert {r["ip"] for r in rows if not r["known"]} == {"h1"}
+        assert "skew=true" in _plan(joined)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_range_lookup_is_a_hash_join(spark, small):

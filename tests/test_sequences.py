@@ -12,7 +12,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from assetlens.operators.sequences import max_before, previous_within, running_max_within, time_blocks_with_lookahead
+from assetlens.operators.sequences import (
+    bucket_edges, bucket_of, max_before, previous_within, running_max_within, time_blocks_with_lookahead,
+)
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(-50, 50)), min_size=1, max_size=40
@@ -76,3 +78,19 @@ def test_time_blocks_hold_every_follower(spark, times, within, extra):
         for j, tj in enumerate(times):
             if 0 <= tj - ti < within:
                 assert j in members[home[i]]
+
+
+def test_outliers_leave_buckets_even(spark):
+    """One value far from all others, in either direction, does not fill a bucket with the rest."""
+    df = spark.range(10_000).union(spark.createDataFrame([(10**15,), (-(10**15),)], "id long"))
+    edges = bucket_edges(df, "id", rows_per_bucket=100)
+    counts = [r["count"] for r in df.groupBy(bucket_of(F.col("id"), edges).alias("b")).count().collect()]
+    assert len(counts) > 90 and max(counts) < 250
+
+
+@SETTINGS
+@given(edges=st.sets(st.integers(-60, 60), max_size=20), values=st.lists(st.integers(-70, 70), min_size=1, max_size=20))
+def test_bucket_is_the_number_of_edges_passed(spark, edges, values):
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for v, b in df.select("v", bucket_of(F.col("v"), sorted(edges)).alias("b")).collect():
+        assert b == sum(edge <= v for edge in edges)
