@@ -87,6 +87,12 @@ def alarm_rules(threshold: int = DEFAULT_THRESHOLD) -> dict[str, Column]:
     }
 
 
+def raised_alarms(kinds: list[str] = ALARM_KINDS, threshold: int = DEFAULT_THRESHOLD) -> Column:
+    """The alarms of the selected kinds that a scan raises, as an array."""
+    rules = alarm_rules(threshold)
+    return F.array_compact(F.array(*[F.when(F.coalesce(rules[k], F.lit(False)), F.lit(k)) for k in kinds]))
+
+
 def alarms_for(enriched: DataFrame, kinds: list[str], threshold: int = DEFAULT_THRESHOLD,
                keep: list[str] | None = None) -> DataFrame:
     """``(seq, task_id, ip, alarm)`` for the selected rules, independently.
@@ -94,12 +100,8 @@ def alarms_for(enriched: DataFrame, kinds: list[str], threshold: int = DEFAULT_T
     ``enriched`` carries ``known``, the ``inv_*`` fields and ``blacklisted``
     (only the columns the selected rules read are needed).
     """
-    rules = alarm_rules(threshold)
     keep = keep or ["seq", "task_id", "ip"]
-    raised = F.array_compact(
-        F.array(*[F.when(F.coalesce(rules[k], F.lit(False)), F.lit(k)) for k in kinds])
-    )
-    return enriched.select(*keep, F.explode(raised).alias("alarm"))
+    return enriched.select(*keep, F.explode(raised_alarms(kinds, threshold)).alias("alarm"))
 
 
 def evaluate_alarms(enriched: DataFrame, threshold: int = DEFAULT_THRESHOLD,

@@ -113,12 +113,15 @@ def normalize_changes(envelopes: DataFrame, value_col: str = "value") -> DataFra
     )
 
 
-def type_changes(envelopes: DataFrame, row_schema: T.StructType, database: str, table: str) -> DataFrame:
+def type_changes(
+    envelopes: DataFrame, row_schema: T.StructType, database: str, table: str, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Applicable changes of one table with images bound to ``row_schema``.
 
     Output keeps ``seq``, ``received_at``, ``op``, binlog ``file``, ``pos``,
     ``row`` and typed ``before``/``after`` structs (null when missing).  The
-    before-image is read from ``before`` only.
+    before-image is read from ``before`` only.  ``keep`` names further columns
+    of the envelope to carry, such as ``env.ts_ms``.
     """
     picked = envelopes.filter(
         F.col("well_formed")
@@ -135,11 +138,12 @@ def type_changes(envelopes: DataFrame, row_schema: T.StructType, database: str,
         F.col("src.row").alias("row"),
         F.from_json(F.col("env.before"), row_schema).alias("before"),
         F.from_json(F.col("env.after"), row_schema).alias("after"),
+        *keep,
     )
 
 
-def change_events(changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Tombstones and puts: ``(seq, received_at, key, event)``.
+def change_events(changes: DataFrame, key: str, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tombstones and puts: ``(seq, received_at, key, event)`` and the columns to ``keep``.
 
     ``event`` is ``struct(phase=1, file, pos, row, step, live, row image)``;
     a delete or update removes ``before.<key>`` (step 0), a snapshot read,
@@ -169,9 +173,9 @@ def change_events(changes: DataFrame, key: str, columns: list[str]) -> DataFrame
         F.struct(F.col(f"after.{key}").alias("k"), event(1, True, after_image).alias("e")),
     )
     exploded = changes.select(
-        "seq", "received_at", F.explode(F.array_compact(F.array(tomb, put))).alias("_ev")
+        "seq", "received_at", *keep, F.explode(F.array_compact(F.array(tomb, put))).alias("_ev")
     )
-    return exploded.select("seq", "received_at", F.col("_ev.k").alias(key), F.col("_ev.e").alias("event"))
+    return exploded.select("seq", "received_at", F.col("_ev.k").alias(key), F.col("_ev.e").alias("event"), *keep)
 
 
 def snapshot_events(snapshot: DataFrame, key: str, columns: list[str]) -> DataFrame:
