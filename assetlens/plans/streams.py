@@ -177,14 +177,25 @@ def stream_scan_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
     return _asset_run(spark, base_dir, "scan-alarms", feedback=False).raised()
 
 
+def _route_run(spark: SparkSession, base_dir: str, name: str, **tasks):
+    from assetlens.streaming.asset_jobs import run_message_routes
+
+    prepare(spark)
+    run = new_run_dir(spark, name)
+    source = land(spark, base_dir, "scan_messages", f"{run}/source")
+    return run_message_routes(spark, source, f"{run}/out", f"{run}/checkpoint", **tasks)
+
+
 def stream_route_scans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routes of the scan stream, written to one output per route."""
-    return _asset_run(spark, base_dir, "route-scans").routes()
+    return _route_run(spark, base_dir, "route-scans").routes()
 
 
 def stream_finish_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The task table after the scan stream's end markers."""
-    return _asset_run(spark, base_dir, "finish-tasks").tasks()
+    from assetlens.plans.stages import AS_OF
+
+    return _route_run(spark, base_dir, "finish-tasks", tasks=read_table(spark, base_dir, "scan_tasks"), now=AS_OF).tasks()
 
 
 def stream_labeled_scans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -80,7 +80,46 @@ def merged_lines(spark: SparkSession, sources: dict[str, str], max_files_per_tri
     return out
 
 
-class AssetScanJob:
+class MessageRouteJob:
+    """Route scan messages to one output per route and, given a task table, finish the tasks that are marked."""
+
+    def __init__(self, spark: SparkSession, target: str, tasks: DataFrame | None = None, now: str | None = None):
+        self.spark = prepare(spark)
+        self.store = BatchStore(spark, target)
+        self.now, self.with_tasks = now, tasks is not None
+        if tasks is not None:
+            self.store.init_version("tasks", tasks)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        routed = scan_ops.route_scan_messages(batch).cache()
+        self.write_routes(routed, batch_id)
+        if self.with_tasks:
+            self.finish_tasks(routed, batch_id)
+        routed.unpersist()
+
+    def write_routes(self, routed: DataFrame, batch_id: int) -> None:
+        """One output folder per route (``routes/batch=<id>/route=<name>``), one write."""
+        self.store.append("routes", batch_id, routed.select("seq", "route", "task_id"), partition_by=["route"])
+
+    def finish_tasks(self, routed: DataFrame, batch_id: int) -> None:
+        """The task table's next version."""
+        tasks = self.store.latest_version("tasks", batch_id, schemas.SCAN_TASKS)
+        self.store.write_version("tasks", batch_id, inv_ops.finish_tasks(tasks, routed, self.now))
+
+    def routes(self, route: str | None = None) -> DataFrame:
+        """Routed lines; with ``route``, only that route's own output folders."""
+        schema = _schema(self.spark, ROUTES)
+        if not self.store.has_any("routes"):
+            return self.spark.createDataFrame([], schema)
+        glob = f"{self.store.path('routes')}/batch=*/route={route}" if route else f"{self.store.path('routes')}/batch=*/route=*"
+        df = self.spark.read.schema(schema).option("basePath", self.store.path("routes")).parquet(glob)
+        return df.select(*schema.fieldNames())
+
+    def tasks(self) -> DataFrame:
+        return self.store.latest_version("tasks", 10**12, schemas.SCAN_TASKS)
+
+
+class AssetScanJob(MessageRouteJob):
     def __init__(
         self,
         spark: SparkSession,
@@ -97,15 +136,13 @@ class AssetScanJob:
         clock: Callable[[], float] = time.time,
         stop_after: int | None = None,
     ):
-        self.spark = prepare(spark)
-        self.store = BatchStore(spark, target)
+        super().__init__(spark, target, tasks, now)
         self.ranges, self.blacklist = ranges, blacklist
-        self.now, self.threshold, self.feedback = now, threshold, feedback
+        self.threshold, self.feedback = threshold, feedback
         self.stop_after = stop_after
         self.state_schema = asset_state.state_schema()
         snapshot = inv_ops.inventory_by_ip(inventory, schemas.INVENTORY_COLUMNS)
         self.store.init_version("state", asset_state.snapshot_state(snapshot))
-        self.store.init_version("tasks", tasks)
         self.store.init_version("inventory", asset_table.first_version(inventory))
         self.labels = Dimension(self.store, "labels", labels_loader, label_refresh_seconds, clock)
         self.labels.current()
@@ -121,12 +158,10 @@ class AssetScanJob:
         change_lines = batch.filter(F.col("_src") == "change").drop("_src")
 
         routed = scan_ops.route_scan_messages(lines).cache()
-        # One output folder per route (``routes/batch=<id>/route=<name>``), one write.
-        self.store.append("routes", batch_id, routed.select("seq", "route", "task_id"), partition_by=["route"])
+        self.write_routes(routed, batch_id)
         parsed = scan_ops.parse_payloads(routed).cache()
         self.store.append("scan_rejects", batch_id, scan_ops.scan_rejects(routed, parsed=parsed))
-        tasks = self.store.latest_version("tasks", batch_id, schemas.SCAN_TASKS)
-        self.store.write_version("tasks", batch_id, inv_ops.finish_tasks(tasks, routed, self.now))
+        self.finish_tasks(routed, batch_id)
 
         scans, _ = scan_ops.split_parsed(parsed, keep=["seq", "received_at"])
         located = geo_ops.geolocate(scans, self.ranges)
@@ -166,21 +201,9 @@ class AssetScanJob:
     def labeled_scans(self) -> DataFrame:
         return self.store.appended("labeled_scans", _schema(self.spark, LABELED))
 
-    def routes(self, route: str | None = None) -> DataFrame:
-        """Routed lines; with ``route``, only that route's own output folders."""
-        schema = _schema(self.spark, ROUTES)
-        if not self.store.has_any("routes"):
-            return self.spark.createDataFrame([], schema)
-        glob = f"{self.store.path('routes')}/batch=*/route={route}" if route else f"{self.store.path('routes')}/batch=*/route=*"
-        df = self.spark.read.schema(schema).option("basePath", self.store.path("routes")).parquet(glob)
-        return df.select(*schema.fieldNames())
-
     def rejects(self) -> DataFrame:
         return self.store.appended("scan_rejects", _schema(self.spark, SCAN_REJECTS))
 
-    def tasks(self) -> DataFrame:
-        return self.store.latest_version("tasks", 10**12, schemas.SCAN_TASKS)
-
     def inventory(self) -> DataFrame:
         """The stored asset table with all its columns, every asset kept."""
         return asset_table.live_assets(
@@ -197,6 +220,13 @@ def _run(job, stream: DataFrame, checkpoint: str, stop_after: int | None):
     return job
 
 
+def run_message_routes(spark: SparkSession, source: str, target: str, checkpoint: str,
+                       tasks: DataFrame | None = None, now: str | None = None) -> MessageRouteJob:
+    """Route the messages of a source until its current end."""
+    job = MessageRouteJob(spark, target, tasks, now)
+    return _run(job, read_lines(spark, source, streaming=True, max_files_per_trigger=1), checkpoint, None)
+
+
 def run_asset_scan_job(spark: SparkSession, scan_source: str, change_source: str, target: str, checkpoint: str,
                        *, inventory: DataFrame, tasks: DataFrame, ranges: DataFrame,
                        labels_loader: Callable[[], DataFrame], blacklist: DataFrame, now: str,

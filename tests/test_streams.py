@@ -173,3 +173,8 @@ def test_windows_fire_first_once_when_input_goes_on(spark, tmp_path):
     run(True)
     job = run(True)
     expect(rows(job.firings()), [("http", 0, 10_000, 0, 3.0), ("http", 0, 10_000, 1, 7.0), ("http", 20_000, 30_000, 0, 24.0)])
+
+
+def test_routes_and_tasks_without_the_whole_job(spark, small):
+    assert rows(streams.stream_route_scans(spark, small)) == rows(assets.route_scan_messages(spark, small))
+    assert rows(streams.stream_finish_tasks(spark, small)) == rows(assets.finish_tasks(spark, small))
