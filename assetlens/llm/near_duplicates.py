@@ -8,7 +8,12 @@
    its rarest ones only: as many as are needed so that two documents with
    enough common values must share a list.  Common passages end up in no list.
 3. All documents that share lists with the smallest member of these lists form
-   a pool.  Large pools are cut into blocks, and each task compares two blocks.
+   a pool.  Large pools are cut into slices, each with the pool's most typical
+   document, and each task compares one slice.  This connects most variants of
+   one text while every text is sent once.  It is repeated with new slices as
+   long as it connects many more.  Then whatever is not connected to its pool's
+   largest group is compared with the whole pool, block against block, as it may
+   be similar to any member, also to one that is connected already.
 4. In a task, the sketch of two documents' union estimates their similarity;
    pairs that may be similar enough are compared on their full shingle sets.
    Documents that are connected already need no further comparison, so a
@@ -26,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assetlens.llm.components import components
@@ -38,8 +43,10 @@ from assetlens.session import work_root
 SKETCH, SKETCH_SHARE = 32, 0.4
 #: Hashes for the estimate within a task, and the least share of the union's sketch that both must have.
 UNION_SKETCH, UNION_SHARE = 64, 0.5
-#: Documents in a block.
+#: Documents in a block or slice.
 BLOCK = 400
+#: Pools are sliced again until this share or more of what was unconnected stays so.
+LEAST_GAIN = 0.8
 PAD = np.uint64(2**64 - 1)
 
 
@@ -77,30 +84,58 @@ def signatures(docs: DataFrame, text: str, n: int) -> DataFrame:
 
 
 def pools(classes: DataFrame) -> DataFrame:
-    """Documents that may be similar, as ``(pool, id)``; ``classes`` has ``id`` and ``sketch``."""
+    """Documents that may be similar, as ``(pool, id, weight)``; ``classes`` has ``id`` and ``sketch``.
+
+    The weight is high for documents whose retained values many others have.
+    """
     values = classes.select("id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("common")).where("common > 1")
     # Values of one document only come first in the order; they take places but make no list.
     listed = values.join(shared, "value").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("common", "value"))).alias("lists"))
     places = F.col("size") - F.ceil(F.col("size") * SKETCH_SHARE) + 1 - (F.col("size") - F.size("lists"))
-    entries = listed.select("id", F.explode(F.slice("lists", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))).alias("e")).select("id", "e.value")
+    weight = F.aggregate("lists", F.lit(0).cast("long"), lambda total, e: total + e["common"]).alias("weight")
+    first = F.slice("lists", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))
+    entries = listed.select("id", weight, F.explode(first).alias("e")).select("id", "weight", "e.value")
     heads = entries.groupBy("value").agg(F.min("id").alias("pool"), F.count("*").alias("size")).where("size > 1")
-    return entries.join(heads.drop("size"), "value").select("pool", "id").distinct()
+    return entries.join(heads.drop("size"), "value").select("pool", "id", "weight").distinct()
+
+
+def parts(chosen: Column | None = None) -> Column:
+    """The number of blocks or slices that the chosen members of a pool make."""
+    return F.ceil(F.count_if(F.lit(True) if chosen is None else chosen) / BLOCK).cast("int")
+
+
+def slices(members: DataFrame, turn: int) -> DataFrame:
+    """Each member in one slice of its pool, and one member in all of them.
+
+    That one is the heaviest outside the pool's largest group.  Each ``turn``
+    cuts the pools differently.
+    """
+    typical = F.max(F.when(~F.col("joined"), F.struct("weight", "id")))["id"].alias("typical")
+    sizes = members.groupBy("pool").agg(parts().alias("slices"), typical)
+    own = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("slices")).cast("int")
+    places = F.when(F.col("id") == F.col("typical"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own))
+    dealt = members.join(sizes, "pool").select("pool", "id", "group", F.explode(places).alias("own"))
+    return dealt.select("*", F.col("own").alias("first"), F.col("own").alias("second"))
+
+
+def block_counts(members: DataFrame) -> DataFrame:
+    """For each pool, the number of blocks of its largest group (``inner``) and of all others (``outer``)."""
+    return members.groupBy("pool").agg(parts(F.col("joined")).alias("inner"), parts(~F.col("joined")).alias("outer"))
 
 
 def blocks(members: DataFrame) -> DataFrame:
-    """Each member once for every pair of blocks of its pool that it belongs to."""
-    sizes = members.groupBy("pool").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    """Each member once for every pair of blocks that it belongs to; two blocks of the largest group make no pair."""
+    own = F.when(F.col("joined"), F.col("outer") + F.pmod(F.xxhash64("id"), F.col("inner"))).otherwise(F.pmod(F.xxhash64("id"), F.col("outer")))
+    last = F.when(F.col("joined"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
     others = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda b: F.struct(F.least(b, F.col("own")).alias("first"), F.greatest(b, F.col("own")).alias("second")),
+        F.sequence(F.lit(0), last), lambda b: F.struct(F.least(b, F.col("own")).alias("first"), F.greatest(b, F.col("own")).alias("second"))
     )
-    return members.join(sizes, "pool").withColumn("own", own).select("pool", "id", "own", F.inline(others))
+    return members.join(block_counts(members), "pool").withColumn("own", own.cast("int")).select("pool", "id", "group", "own", F.inline(others))
 
 
-def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
-    """For each set, the first set of its connected group.
+def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int, known: np.ndarray) -> np.ndarray:
+    """For each set, the first set of its connected group; ``known`` has the same for what is connected before.
 
     Sets ``a`` and ``b`` are linked if ``100 * |a and b| >= percent * |a or b|``.
     If both sides occur, sets of one side are not compared with each other.
@@ -110,7 +145,7 @@ def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarra
     sketch = np.full((len(sets), UNION_SKETCH), PAD)
     for row, s in zip(sketch, sets):
         row[: min(len(s), UNION_SKETCH)] = s[:UNION_SKETCH]
-    group = np.arange(len(sets))
+    group = known.copy()
     crossing = sides.min() != sides.max()
     for i in range(len(sets) - 1):
         others = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
@@ -139,15 +174,19 @@ def linked(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarra
     return group
 
 
-def links(members: DataFrame, docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` between the members of each pool."""
+def compare(paired: DataFrame, docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` between documents that are dealt to the same ``pool``, ``first`` and ``second``.
+
+    Documents of one ``group`` are connected already and get no links among themselves.
+    """
     kind = docs.schema["id"].dataType.simpleString()
 
-    def compare(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def work(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
         sets = [s for g in groups(table, text) for s in shingle_sets(g, text, n)]
-        group = linked(sets, table.column("own").to_numpy(), percent)
-        child = np.flatnonzero(group != np.arange(len(group)))
+        _, first, place = np.unique(table.column("group").to_numpy(), return_index=True, return_inverse=True)
+        group = linked(sets, table.column("own").to_numpy(), percent, first[place])
+        child = first[group[first] != first]
         ids = table.column("id")
         return pa.RecordBatch.from_arrays([ids.take(pa.array(child)), ids.take(pa.array(group[child]))], ["a", "b"])
 
@@ -160,17 +199,44 @@ def links(members: DataFrame, docs: DataFrame, text: str, n: int, percent: int)
                 if b == a:
                     continue
                 if held and tuple(keys[a]) != last:
-                    yield compare(held)
+                    yield work(held)
                     held = []
                 held.append(batch.slice(a, b - a))
                 last = tuple(keys[a])
         if held:
-            yield compare(held)
+            yield work(held)
 
-    paired = blocks(members).join(docs.select("id", text), "id").withColumn("key", F.xxhash64("pool"))
     order = ["key", "first", "second"]
-    dealt = paired.select(*order, "own", "id", text).repartition(*order).sortWithinPartitions(*order)
-    return dealt.mapInArrow(run, f"a {kind}, b {kind}")
+    keyed = paired.withColumn("key", F.xxhash64("pool")).withColumn("group", F.xxhash64("group"))
+    dealt = keyed.join(docs.select("id", text), "id").select(*order, "own", "group", "id", text)
+    return dealt.repartition(*order).sortWithinPartitions(*order).mapInArrow(run, f"a {kind}, b {kind}")
+
+
+def unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The pools that links do not connect yet, with each member's group and whether it is the pool's largest."""
+    grouped = members.select("pool", "id", "weight").join(components(found), "id", "left").withColumn("group", F.coalesce("component", "id"))
+    sizes = grouped.groupBy("pool", "group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("pool").agg(F.max(F.struct("size", "group")).alias("most"), F.count("*").alias("n")).where("n > 1")
+    return grouped.join(largest, "pool").select("pool", "id", "weight", "group", (F.col("group") == F.col("most.group")).alias("joined"))
+
+
+def links(members: DataFrame, docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` that connect all similar members of each pool."""
+    members = members.select("*", F.col("id").alias("group"), F.lit(False).alias("joined")).checkpoint()
+    found = compare(slices(members, 0), docs, text, n, percent).checkpoint()
+    large = members.groupBy("pool").agg(parts().alias("slices")).where("slices > 1").select("pool")
+    rest, turn, before = members.join(large, "pool", "left_semi"), 0, None
+    while not rest.isEmpty():
+        rest = unconnected(rest, found).checkpoint()
+        outside = rest.where("not joined").count()
+        most = block_counts(rest).agg(F.max("outer")).first()[0]
+        if not outside:
+            break
+        if most == 1 or before is not None and outside > before * LEAST_GAIN:
+            return found.union(compare(blocks(rest), docs, text, n, percent))
+        turn, before = turn + 1, outside
+        found = found.union(compare(slices(rest, turn), docs, text, n, percent)).checkpoint()
+    return found
 
 
 def near_duplicates(
