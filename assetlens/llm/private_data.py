@@ -10,6 +10,7 @@ found.  Positions count code points; an end is exclusive.
   do not overlap within their kind; a match that fails its test is dropped.
 * ``login``: user and password in a URL.
 * ``account``: a bank account number after ``IBAN``, with right check digits.
+  Words in capitals or numbers that follow it do not belong to it.
 * ``secret``: the value after words such as ``password=`` or ``token =``, and
   cloud access keys.
 """
@@ -33,6 +34,18 @@ BASE_KINDS = KINDS[:4]
 #: Names after which a secret value stands.
 SECRET_NAMES = ["password", "passwd", "secret", "token", "api_key", "apikey", "access_key"]
 
+#: Characters of a bank account number, by the country it begins with.
+ACCOUNT_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 Span = tuple[int, int, int]
 
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
@@ -42,7 +55,8 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"([^\s/:@?#]+:[^\s/@?#]+)@")
-_ACCOUNT = re.compile(r"[:\s]{0,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"[:\s]{0,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})")
+_BORDER = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 _SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?([^\s"',;]{8,})""")
 _CLOUD_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 
@@ -73,6 +87,18 @@ def valid_account(number: str) -> bool:
     return int("".join(str(int(c, 36)) for c in turned)) % 97 == 1
 
 
+def account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number ends that begins at ``start``, ``end`` at most.
+
+    The length that its country prescribes comes first, then longer before
+    shorter ones; the first with right check digits counts.
+    """
+    numbers = {m.start(): text[start : m.start()].replace(" ", "") for m in _BORDER.finditer(text, start, end + 1) if m.start() <= end}
+    size = ACCOUNT_SIZES.get(text[start : start + 2])
+    ends = sorted(numbers, key=lambda e: (len(numbers[e]) != size, -e))
+    return next((e for e in ends if len(numbers[e]) >= 15 and valid_account(numbers[e])), None)
+
+
 def find_private(text: str) -> list[Span]:
     """All spans of a text as ``(start, place in KINDS, end)``, sorted."""
     found: list[Span] = []
@@ -107,8 +133,8 @@ def find_private(text: str) -> list[Span]:
             if m := _LOGIN.match(text, last + 1):
                 add("login", m.start(1), m.end(1), True)
         elif kind == "account":
-            if m := _ACCOUNT.match(text, last + 1):
-                add("account", m.start(1), m.end(1), valid_account(m[1].replace(" ", "")))
+            if (m := _ACCOUNT.match(text, last + 1)) and (end := account_end(text, *m.span(1))):
+                add("account", m.start(1), end, True)
         elif kind == "key":
             if m := _CLOUD_KEY.match(text, last - 3):
                 add("secret", m.start(), m.end(), True)
