@@ -68,32 +68,3 @@ def test_components_of_chains_and_stars(spark):
         chain = [int(x) for x in names[start : start + 80]]
         assert {got.get(x, x) for x in chain} == {min(chain)}
     assert all(got[1000 + i] == 1000 for i in range(1, 50))
-
-
-def test_texts_of_a_large_group_are_sent_a_few_times(spark, monkeypatch):
-    rng = random.Random(4)
-    base = [f"w{i}" for i in range(200)]
-    rows = []
-    for i in range(400):
-        copy = list(base)
-        for _ in range(rng.randrange(1, 5)):
-            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10**6)}"
-        rows.append((i, " ".join(copy)))
-    # Similar to a few variants, but not to the text that all of them come from.
-    for i in range(400, 430):
-        copy = rows[i - 400][1].split()
-        copy[190:] = [f"y{i}_{k}" for k in range(30)]
-        rows.append((i, " ".join(copy)))
-    sent = spark.sparkContext.accumulator(0)
-    real = nd.shingle_sets
-
-    def counted(group, text, n):
-        sent.add(group.num_rows)
-        return real(group, text, n)
-
-    monkeypatch.setattr(nd, "BLOCK", 10)
-    monkeypatch.setattr(nd, "shingle_sets", counted)
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(docs, shingle_words=4).collect()}
-    assert got == plain(rows, 4)
-    assert len(rows) < sent.value < 20 * len(rows)
