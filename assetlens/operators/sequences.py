@@ -165,10 +165,9 @@ def running_max_within(
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    for i, v in enumerate(values):
-        b = b.withColumn(f"_local{i}", F.max(v).over(local))
     ordered = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
-    b = b.withColumn("_is_last", F.lead(F.lit(1)).over(ordered).isNull())
+    marks = {f"_local{i}": F.max(v).over(local) for i, v in enumerate(values)}
+    b = b.withColumns(marks | {"_is_last": F.lead(F.lit(1)).over(ordered).isNull()})
     summary = b.filter("_is_last").select(
         *keys, "_bucket", *[F.col(f"_local{i}").alias(f"_bmax{i}") for i in range(len(values))]
     )
@@ -177,7 +176,41 @@ def running_max_within(
         *keys, "_bucket", *[F.max(f"_bmax{i}").over(across).alias(f"_carry{i}") for i in range(len(values))]
     )
     joined = b.join(carry, [*keys, "_bucket"], "left")
-    for i, o in enumerate(outs):
-        joined = joined.withColumn(o, F.greatest(f"_local{i}", f"_carry{i}"))
+    joined = joined.withColumns({o: F.greatest(f"_local{i}", f"_carry{i}") for i, o in enumerate(outs)})
     return joined.drop("_bucket", "_is_last", *[f"_local{i}" for i in range(len(values))],
                        *[f"_carry{i}" for i in range(len(values))])
+
+
+def next_above(rows: DataFrame, value: Column, marks: DataFrame, mark: Column, columns: list[str], out_col: str,
+               edges: list[int] | None = None) -> DataFrame:
+    """Add ``out_col``: a struct of ``columns`` of the first of ``marks`` whose
+    ``mark`` is greater than the row's ``value`` (null if there is none).
+
+    Both are whole numbers.  Of equal marks, the one with the smallest columns
+    counts; these are numbers as well.
+    """
+    # Going from the greatest value down, the last mark passed is the answer.
+    # A row comes before the marks equal to its value, so it does not see them.
+    kind = marks.select(F.struct(mark.cast("long").alias("_m"), *[F.col(c).cast("long").alias(c) for c in columns]).alias("_n")).schema["_n"].dataType
+    asked = rows.select(F.struct(*rows.columns).alias("_row"), (-2 * value - 1).cast("long").alias("_o"), F.lit(None).cast(kind).alias("_n"))
+    named = F.struct((-mark).cast("long").alias("_m"), *[(-F.col(c)).cast("long").alias(c) for c in columns])
+    given = marks.select(F.lit(None).cast(asked.schema["_row"].dataType).alias("_row"), (-2 * mark).cast("long").alias("_o"), named.alias("_n"))
+    found = max_before(asked.unionByName(given), "_o", "_n", "_found", edges=edges).where("_row is not null")
+    negated = F.struct(*[(-F.col(f"_found.{c}")).alias(c) for c in columns])
+    return found.select("_row.*", F.when(F.col("_found").isNotNull(), negated).alias(out_col))
+
+
+def number_rows(df: DataFrame, order_cols: list[str], out_col: str, edges: list[int] | None = None) -> DataFrame:
+    """Add ``out_col``: each row's place in ``order_cols`` order, from 0.
+
+    The first order column is a number and defines the buckets; rows are
+    numbered inside each bucket and moved up by the number of rows before it.
+    """
+    edges = bucket_edges(df, order_cols[0]) if edges is None else edges
+    b = df.withColumn("_bucket", bucket_of(F.col(order_cols[0]), edges))
+    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket, no more than there are edges.
+    before = counts.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)) - 1 + F.col("_before")
+    return b.join(F.broadcast(before), "_bucket").withColumn(out_col, place).drop("_bucket", "_before")

@@ -211,3 +211,24 @@ def watermark_delay_sizing(spark: SparkSession, base_dir: str, delay_ms: int = 2
     return totals.join(delays, "protocol").select(
         "protocol", "events", "late", "lost", "lost_traffic", "p95_delay_ms", "p99_delay_ms", "max_delay_ms"
     )
+
+
+def poll_period_sizing(spark: SparkSession, base_dir: str, periods: tuple[int, ...] = (60, 600, 3600, 21600, 86400)) -> DataFrame:
+    """How many alarms go missing or are raised in vain when the inventory is polled, for each period in seconds.
+
+    A scan sees the last poll before its arrival.  All periods are judged in
+    one pass, together with the exact inventory (period 0), and compared.
+    """
+    scans = stages.parsed(spark, base_dir, keep=["seq", "received_at"]).select("seq", "received_at", "ip", "os_info", "open_services")
+    t, step = F.unix_micros("received_at"), F.greatest("period_s", F.lit(1)).cast("long") * 1_000_000
+    polled = F.when(F.col("period_s") == 0, F.col("received_at")).otherwise(F.timestamp_micros(t - F.pmod(t, step)))
+    looked = scans.withColumn("period_s", F.explode(F.array(*map(F.lit, (0, *periods))))).withColumn("received_at", polled)
+    seen = alarm_ops.flag_blacklisted(changes.scans_as_of(spark, base_dir, looked), read_table(spark, base_dir, "ip_blacklist"))
+    raised = alarm_ops.evaluate_alarms(seen, stages.THRESHOLD, keep=["seq", "period_s"])
+    # An alarm of a scan is raised under some of the few periods.
+    under = raised.groupBy("seq", "alarm").agg(F.collect_set("period_s").alias("under"))
+    each = under.select("alarm", "under", F.explode(F.array(*map(F.lit, periods))).alias("period_s"))
+    has, exact = F.expr("array_contains(under, period_s)"), F.array_contains("under", 0)
+    return each.where(has | exact).groupBy("period_s", "alarm").agg(
+        F.count_if(has).alias("alarms"), F.count_if(exact & ~has).alias("missed"), F.count_if(has & ~exact).alias("extra")
+    )

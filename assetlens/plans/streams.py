@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assetlens.operators import traffic as traffic_ops
 from assetlens.schemas import INVENTORY_RULE_COLUMNS
 from assetlens.session import new_run_dir, prepare
-from assetlens.sources.replay import cut_points, land_in_order
+from assetlens.sources.replay import land_in_order
 from assetlens.sources.tables import read_table
 from assetlens.streaming.traffic_jobs import run_traffic_job
 
@@ -25,8 +25,7 @@ REPLAY_PARTS = 4
 
 def land(spark: SparkSession, base_dir: str, table: str, folder: str, parts: int = REPLAY_PARTS) -> str:
     """Land a stored line table as ``parts`` seq-ordered files in ``folder``."""
-    df = read_table(spark, base_dir, table)
-    land_in_order(df, folder, "seq", cut_points(df, "seq", parts))
+    land_in_order(read_table(spark, base_dir, table), folder, "seq", parts)
     return folder
 
 
@@ -85,18 +84,25 @@ def traffic_job_restart(spark: SparkSession, base_dir: str, stop_after: int = 1)
     return _firings_out(job.firings()).select("protocol", "window_start", "window_end", "firing", "traffic")
 
 
-def _pattern_run(spark: SparkSession, base_dir: str, name: str):
+def _pattern_run(spark: SparkSession, base_dir: str, name: str, **params):
     from assetlens.streaming.pattern_jobs import run_message_patterns
 
     prepare(spark)
     run = new_run_dir(spark, name)
     source = land(spark, base_dir, "user_messages", f"{run}/source")
-    return run_message_patterns(spark, source, f"{run}/out", f"{run}/checkpoint")
+    return run_message_patterns(spark, source, f"{run}/out", f"{run}/checkpoint", **params)
 
 
 def message_pattern_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole behaviour job: repeat and change matches over the message stream."""
-    return _pattern_run(spark, base_dir, "message-patterns").matches()
+    return _pattern_run(spark, base_dir, "message-patterns").matches().drop("released_by")
+
+
+def out_of_order_message_job(spark: SparkSession, base_dir: str, delay_ms: int = 2000) -> DataFrame:
+    """The behaviour job for messages that arrive out of order: it waits
+    ``delay_ms`` for stragglers, matches in event-time order and tells which
+    event made each match final."""
+    return _pattern_run(spark, base_dir, "out-of-order-messages", delay_ms=delay_ms).matches()
 
 
 def stream_repeat_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,24 +115,6 @@ def stream_change_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return _pattern_run(spark, base_dir, "change-patterns").changes()
 
 
-def land_together(spark: SparkSession, base_dir: str, tables: list[str], run: str,
-                  parts: int = REPLAY_PARTS) -> dict[str, str]:
-    """Land several line tables cut at common ``received_at`` points, so that
-    batch ``k`` of each covers the same span of arrival time."""
-    from functools import reduce
-
-    from assetlens.sources.replay import land_by_time, time_bounds
-
-    dfs = {t: read_table(spark, base_dir, t) for t in tables}
-    arrivals = reduce(lambda a, b: a.unionByName(b), [df.select("received_at") for df in dfs.values()])
-    bounds = time_bounds(arrivals, parts)
-    folders = {}
-    for t, df in dfs.items():
-        folders[t] = f"{run}/source_{t}"
-        land_by_time(df, folders[t], bounds)
-    return folders
-
-
 def asset_job_inputs(spark: SparkSession, base_dir: str) -> dict:
     """The stored snapshot, dimension tables and parameters of the asset job."""
     from assetlens.plans import stages
@@ -141,17 +129,19 @@ def asset_job_inputs(spark: SparkSession, base_dir: str) -> dict:
     )
 
 
-def _asset_run(spark: SparkSession, base_dir: str, name: str, feedback: bool = True, restart_after: int | None = None):
+def _asset_run(spark: SparkSession, base_dir: str, name: str, feedback: bool = True, restart_after: int | None = None,
+               change_parts: int = REPLAY_PARTS, **options):
     from assetlens.streaming.asset_jobs import run_asset_scan_job
 
     prepare(spark)
     run = new_run_dir(spark, name)
-    src = land_together(spark, base_dir, ["scan_messages", "change_log"], run)
-    args = (spark, src["scan_messages"], src["change_log"], f"{run}/out", f"{run}/checkpoint")
+    scans = land(spark, base_dir, "scan_messages", f"{run}/scans")
+    changes = land(spark, base_dir, "change_log", f"{run}/changes", change_parts)
+    args = (spark, scans, changes, f"{run}/out", f"{run}/checkpoint")
     inputs = asset_job_inputs(spark, base_dir)
     if restart_after is not None:
-        run_asset_scan_job(*args, feedback=feedback, stop_after=restart_after, **inputs)
-    return run_asset_scan_job(*args, feedback=feedback, **inputs)
+        run_asset_scan_job(*args, feedback=feedback, stop_after=restart_after, **inputs, **options)
+    return run_asset_scan_job(*args, feedback=feedback, **inputs, **options)
 
 
 def asset_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,6 +161,22 @@ def asset_job_restart(spark: SparkSession, base_dir: str, stop_after: int = 1) -
     return _asset_run(spark, base_dir, "asset-restart", restart_after=stop_after).raised()
 
 
+def alarm_table_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every alarm of the asset job with the inventory row it was raised
+    against and what last wrote that row: the snapshot, a change or a scan."""
+    return _asset_run(spark, base_dir, "alarm-history").alarm_history()
+
+
+def asset_job_uneven_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The asset job while change capture lags behind the scans.
+
+    The change log comes in twice as many pieces, so the scans are read far
+    ahead of it and wait.  Each alarm tells which change line let its scan go
+    and how much later than the scan that line arrived."""
+    job = _asset_run(spark, base_dir, "uneven-streams", change_parts=2 * REPLAY_PARTS, with_waits=True)
+    return job.raised().join(job.waits(), "seq", "left").select("seq", "task_id", "ip", "alarm", "released_by", "wait_ms")
+
+
 def stream_scan_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alarms from the scan stream against the inventory kept current by
     change capture only (the scans' own writes are not fed back)."""
@@ -200,7 +206,15 @@ def stream_finish_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_labeled_scans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labeled and located scans appended by the stream."""
-    return _asset_run(spark, base_dir, "labeled-scans").labeled_scans().select(
+    from assetlens.plans import stages
+    from assetlens.streaming.asset_jobs import run_labeled_scans
+
+    prepare(spark)
+    run = new_run_dir(spark, "labeled-scans")
+    source = land(spark, base_dir, "scan_messages", f"{run}/source")
+    job = run_labeled_scans(spark, source, f"{run}/out", f"{run}/checkpoint", ranges=read_table(spark, base_dir, "ip_ranges"),
+                            labels_loader=lambda: stages.dictionary(spark, base_dir))
+    return job.labeled_scans().select(
         "seq", "device_ip_address", "ip_address_ownership", "label_id", "collect_type"
     )
 
@@ -246,8 +260,8 @@ def user_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     prepare(spark)
     run = new_run_dir(spark, "user-lookup")
-    src = land_together(spark, base_dir, ["name_lines", "change_log"], run)
-    job = run_user_lookup(spark, src["name_lines"], src["change_log"], f"{run}/out", f"{run}/checkpoint")
+    names, changes = (land(spark, base_dir, t, f"{run}/{t}") for t in ("name_lines", "change_log"))
+    job = run_user_lookup(spark, names, changes, f"{run}/out", f"{run}/checkpoint")
     return job.hits()
 
 
@@ -264,17 +278,16 @@ def read_dimension(spark: SparkSession, base_dir: str, refresh_seconds: float =
     return dim.current()
 
 
-def polled_inventory_alarms(spark: SparkSession, base_dir: str, poll_seconds: float = 60) -> DataFrame:
-    """Alarms from the scan stream against an inventory re-read every
-    ``poll_seconds`` instead of kept current by change capture."""
+def polled_inventory_alarms(spark: SparkSession, base_dir: str, poll_seconds: int = 60) -> DataFrame:
+    """Alarms from the scan stream against an inventory that is polled every
+    ``poll_seconds`` instead of followed through change capture."""
     from assetlens.streaming.asset_jobs import run_polled_inventory_alarms
 
     prepare(spark)
     run = new_run_dir(spark, "polled-inventory")
-    source = land(spark, base_dir, "scan_messages", f"{run}/source")
+    scans, changes = (land(spark, base_dir, t, f"{run}/{t}") for t in ("scan_messages", "change_log"))
     job = run_polled_inventory_alarms(
-        spark, source, f"{run}/out", f"{run}/checkpoint",
-        inventory_loader=lambda: read_table(spark, base_dir, "asset_inventory"),
+        spark, scans, changes, f"{run}/out", f"{run}/checkpoint", inventory=read_table(spark, base_dir, "asset_inventory"),
         blacklist=read_table(spark, base_dir, "ip_blacklist"), poll_seconds=poll_seconds,
     )
     return job.raised()

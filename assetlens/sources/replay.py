@@ -1,65 +1,39 @@
 """Landing stored history as an ordered file stream.
 
 Backfills and recovery drills replay a stored table through the streaming
-jobs.  A file stream picks up files in modification-time order, so the table
-is written as ``parts`` files one after another, each holding a contiguous
-range of arrival order.  Several sources can be cut at common arrival times
-(``received_at``) so that batch ``k`` of each covers the same time span,
-which is what jobs joining two streams by arrival time expect.
+jobs.  The table is written once, range-partitioned by arrival order, so that
+each file holds a contiguous part of it.  A file stream takes files by their
+modification time, so the files are then stamped in the order of their parts.
 """
 
 from __future__ import annotations
 
 import math
+import time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Rows that one landed file has, about; larger inputs get more files.
 FILE_ROWS = 1_000_000
 
 
-def cut_points(df: DataFrame, order_col: str, parts: int, error: float = 0.001) -> list:
-    """Boundaries splitting ``order_col`` into ``parts`` near-equal parts, or
-    more where the input needs them (see :data:`FILE_ROWS`)."""
-    parts = max(parts, math.ceil(df.count() / FILE_ROWS))
-    if parts <= 1:
-        return []
-    probs = [i / parts for i in range(1, parts)]
-    return sorted(set(df.approxQuantile(order_col, probs, error)))
-
-
-def land_in_order(df: DataFrame, folder: str, order_col: str, bounds: list) -> int:
-    """Write ``df`` to ``folder`` as one file per range between ``bounds``,
-    earliest range first.  Returns the number of files written."""
-    edges = [None, *bounds, None]
-    written = 0
-    for lo, hi in zip(edges, edges[1:]):
-        part = df
-        if lo is not None:
-            part = part.filter(F.col(order_col) > F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col(order_col) <= F.lit(hi))
-        part.sortWithinPartitions(order_col).coalesce(1).write.mode("append").parquet(folder)
-        written += 1
-    return written
-
+def land_in_order(df: DataFrame, folder: str, order_col: str, parts: int) -> int:
+    """Write ``df`` to the new folder ``folder`` as ``parts`` files or, for large inputs, more.
 
-def time_bounds(df: DataFrame, parts: int) -> list:
-    """Common ``received_at`` cut points (as epoch micros) for several sources."""
-    micros = df.select(F.unix_micros("received_at").alias("_t"))
-    return cut_points(micros, "_t", parts)
-
-
-def land_by_time(df: DataFrame, folder: str, bounds_micros: list) -> int:
-    """Land a ``received_at`` source in files cut at the given times."""
-    at = F.col("received_at")
-    edges = [None, *bounds_micros, None]
-    for lo, hi in zip(edges, edges[1:]):
-        part = df
-        if lo is not None:
-            part = part.filter(at > F.timestamp_micros(F.lit(int(lo))))
-        if hi is not None:
-            part = part.filter(at <= F.timestamp_micros(F.lit(int(hi))))
-        part.sortWithinPartitions("seq").coalesce(1).write.mode("append").parquet(folder)
-    return len(edges) - 1
+    Reads the table three times, however many files there are: to count its
+    rows, to find the ranges and to write them.  Returns the number of files.
+    """
+    parts = max(parts, math.ceil(df.count() / FILE_ROWS))
+    df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col).write.mode("errorifexists").parquet(folder)
+    return stamp_in_order(df.sparkSession, folder)
+
+
+def stamp_in_order(spark, folder: str) -> int:
+    """Give the part files of one write modification times in the order of their names, a second apart."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = sorted((s.getPath() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("part-")), key=lambda f: f.getName())
+    first = int(time.time()) - len(files)
+    for k, file in enumerate(files):
+        fs.setTimes(file, (first + k) * 1000, -1)
+    return len(files)

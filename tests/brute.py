@@ -449,13 +449,27 @@ def close(a, b):
     return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6))
 
 
-def asset_scan_job(base, feedback=True, now_ms="1773014400000"):
+def alarm_history(base):
+    """The job's alarms with the stored row each was raised against and its last writer."""
+    history = []
+    asset_scan_job(base, history=history)
+    return history
+
+
+def polled_alarms(base, period):
+    """The alarms if each scan sees the inventory as of the last whole multiple of ``period`` seconds."""
+    return asset_scan_job(base, feedback=False, poll=period)[0]
+
+
+def asset_scan_job(base, feedback=True, now_ms="1773014400000", history=None, poll=None):
     """Replay changes and scans in arrival order against a mutable inventory."""
+    writers = {}
     state = {k: dict(v) for k, v in inventory_by_ip(load(base, "asset_inventory")).items()}
     bl = {r["ip"] for r in load(base, "ip_blacklist")}
     dic = dictionary(base)
     events = [((c["received_at"], 0, c["seq"]), "c", c) for c in changes(base, "assetdb", "assets_base")]
-    events += [((s["received_at"], 1, s["seq"]), "s", s) for s in parsed(base)]
+    seen_at = lambda t: t if poll is None else datetime.fromtimestamp(t.timestamp() // poll * poll, t.tzinfo)
+    events += [((seen_at(s["received_at"]), 1, s["seq"]), "s", s) for s in parsed(base)]
     applied = set()
     out = []
     table = [dict(r) for r in load(base, "asset_inventory")]
@@ -483,10 +497,19 @@ def asset_scan_job(base, feedback=True, now_ms="1773014400000"):
                 state.pop(e["before"]["ips"], None)
             if e["op"] in ("r", "c", "u") and e["after"] and e["after"].get("ips") is not None:
                 state[e["after"]["ips"]] = dict(e["after"])
+                writers[e["after"]["ips"]] = ("change", e["received_at"])
             continue
         row = state.get(e["ip"])
-        out += [(e["seq"], e["task_id"], e["ip"], a) for a in alarms_for(e, row, row is not None, bl)]
+        raised = [(e["seq"], e["task_id"], e["ip"], a) for a in alarms_for(e, row, row is not None, bl)]
+        out += raised
+        if history is not None:
+            by = writers.get(e["ip"], ("snapshot", None)) if row else (None, None)
+            at = by[1] and round(by[1].timestamp() * 1_000_000)
+            fields = ("os_info", "attribution_group", "responsible_person", "is_permitted")
+            found = [as_text((row or {}).get(f)) for f in fields]
+            history += [(*r, e["os_info"], row is not None, *found, by[0], at) for r in raised]
         if feedback:
+            writers[e["ip"]] = ("scan", e["received_at"])
             labels = ",".join(str(i) for i in label_ids(e, dic))
             written = {"ips": e["ip"], "ip_address": e["ip"], "os_info": e["os_info"], "collection_time": now_ms, "type": labels}
             if row is None:

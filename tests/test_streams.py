@@ -3,14 +3,16 @@ and interrupted runs resume without lost or repeated output."""
 
 from __future__ import annotations
 
+import bisect
 import os
+from datetime import timedelta
 
 import brute
 import pytest
 from pyspark.sql import functions as F
 from helpers import expect, rows
 
-from assetlens.plans import assets, changes, events, streams
+from assetlens.plans import assets, audits, changes, events, streams
 from assetlens.session import new_run_dir
 from assetlens.streaming.asset_jobs import run_asset_scan_job
 
@@ -28,8 +30,8 @@ def asset_runs(spark, base):
     out = {}
     for name, stop in (("whole", None), ("resumed", 1)):
         run = new_run_dir(spark, f"test-asset-{name}")
-        src = streams.land_together(spark, base, ["scan_messages", "change_log"], run)
-        args = (spark, src["scan_messages"], src["change_log"], f"{run}/out", f"{run}/checkpoint")
+        scans, changes = (streams.land(spark, base, t, f"{run}/{t}") for t in ("scan_messages", "change_log"))
+        args = (spark, scans, changes, f"{run}/out", f"{run}/checkpoint")
         inputs = streams.asset_job_inputs(spark, base)
         if stop is not None:
             run_asset_scan_job(*args, stop_after=stop, **inputs)
@@ -42,6 +44,12 @@ def test_asset_job_alarms(asset_runs, base):
     expect(rows(asset_runs["whole"].raised()), want)
 
 
+def test_alarms_tell_what_they_were_raised_against(asset_runs, base):
+    want = brute.alarm_history(base)
+    history = asset_runs["whole"].alarm_history()
+    expect(rows(history.withColumn("written_at", F.unix_micros("written_at"))), want)
+
+
 def test_asset_job_restart_is_exact(asset_runs):
     whole, resumed = asset_runs["whole"], asset_runs["resumed"]
     assert rows(resumed.raised()) == rows(whole.raised())
@@ -53,6 +61,13 @@ def test_asset_job_restart_is_exact(asset_runs):
     assert rows(resumed.labeled_scans()) == rows(whole.labeled_scans())
 
 
+def test_old_versions_are_deleted(asset_runs):
+    """Of each versioned table, what the last batch needed and what it wrote are left."""
+    store = asset_runs["whole"].store
+    assert len(store.versions("tasks")) <= 2 and len(store.versions("reached")) <= 2
+    assert len(store.batches("batch_judged")) == 1 and len(store.batches("raised")) >= 4
+
+
 def test_asset_job_outputs(spark, asset_runs, base):
     job = asset_runs["whole"]
     assert rows(job.routes()) == rows(assets.route_scan_messages(spark, base))
@@ -98,9 +113,54 @@ def test_pattern_streams(spark, base):
     expect(rows(streams.stream_change_patterns(spark, base)), brute.detect_changes(kept))
 
 
-def test_dimension_and_polled_inventory(spark, base):
+def test_labeled_scans(spark, base):
+    cols = ["seq", "device_ip_address", "ip_address_ownership", "label_id", "collect_type"]
+    assert rows(streams.stream_labeled_scans(spark, base), cols) == rows(assets.write_labeled_scans(spark, base), cols)
+
+
+def test_dimension(spark, base):
     assert rows(streams.read_dimension(spark, base)) == rows(assets.label_dictionary(spark, base))
-    assert rows(streams.polled_inventory_alarms(spark, base)) == rows(assets.evaluate_alarms(spark, base))
+
+
+def test_polled_inventory_changes_between_polls(spark, base):
+    """With a day between polls, some alarms differ from those that follow every change."""
+    day = 86_400
+    expect(rows(streams.polled_inventory_alarms(spark, base, day)), brute.polled_alarms(base, day))
+    assert set(brute.polled_alarms(base, day)) != set(brute.asset_scan_job(base, feedback=False)[0])
+
+
+def test_poll_periods(spark, base):
+    exact = set(brute.asset_scan_job(base, feedback=False)[0])
+    want = []
+    for period in (60, 600, 3600, 21600, 86400):
+        polled = set(brute.polled_alarms(base, period))
+        for kind in sorted({a[3] for a in exact | polled}):
+            own = [{a for a in s if a[3] == kind} for s in (polled, exact)]
+            want.append((period, kind, len(own[0]), len(own[1] - own[0]), len(own[0] - own[1])))
+    expect(rows(audits.poll_period_sizing(spark, base)), want)
+
+
+def test_scans_wait_for_the_change_log(spark, base):
+    """However far behind the change log is, the alarms are the same; each tells what let its scan go."""
+    lines = sorted((c["received_at"], c["seq"]) for c in brute.load(base, "change_log"))
+    arrived = {s["seq"]: s["received_at"] for s in brute.load(base, "scan_messages")}
+    want = []
+    for alarm in brute.asset_scan_job(base)[0]:
+        at = arrived[alarm[0]]
+        later = lines[bisect.bisect_right(lines, (at, float("inf"))):]
+        want.append((*alarm, *((later[0][1], (later[0][0] - at) // timedelta(milliseconds=1)) if later else (None, None))))
+    expect(rows(streams.asset_job_uneven_streams(spark, base)), want)
+
+
+def test_messages_out_of_order(spark, base):
+    messages = brute.load(base, "user_messages")
+    got = streams.out_of_order_message_job(spark, base)
+    kept, by_seq = brute.in_order(messages, 2000), sorted(messages, key=lambda m: m["seq"])
+    assert len(brute.in_order(messages)) < len(kept)
+    want = [("repeat", *m) for m in brute.detect_repeats(kept)]
+    want += [("change", u, a, None, b, t, v) for u, a, b, t, v in brute.detect_changes(kept)]
+    release = lambda last: next((m["seq"] for m in by_seq if m["event_ms"] > last + 2000), None)
+    expect(rows(got), [(*m, release(m[6])) for m in want])
 
 
 def test_dimension_refresh_replaces(spark, tmp_path):
