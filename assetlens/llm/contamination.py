@@ -112,7 +112,7 @@ class Windows:
 
 def _blocks(docs: DataFrame, benchmark: DataFrame, text: str) -> list[Windows]:
     """The indexed windows of all items, in blocks of bounded size."""
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item"), "text")
+    items = benchmark.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil(total / 6 / BLOCK_WORDS)
     found = []
@@ -175,7 +175,8 @@ def is_contaminated(n_words: np.ndarray, n_hit: np.ndarray) -> np.ndarray:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Replace each text by its word count, its words in benchmark windows and the items found.
 
-    Case of ASCII letters is ignored.  A null text or item has no words.
+    Case of ASCII letters is ignored.  A null text or item has no words.  Items
+    without an id are listed together, under an empty one.
     Columns of ``docs`` named like a result are replaced.
     """
     names = ["n_words", "n_hit", "items", "contaminated"]

@@ -143,12 +143,10 @@ def links(members: DataFrame, docs: DataFrame, text: str, n: int, percent: int)
     """Confirmed links ``(a, b)`` between the members of each pool."""
     kind = docs.schema["id"].dataType.simpleString()
 
-    def compare(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        sets = [s for g in groups(table, text) for s in shingle_sets(g, text, n)]
-        group = linked(sets, table.column("own").to_numpy(), percent)
+    def compare(held: list[tuple]) -> pa.RecordBatch:
+        ids, sides = pa.concat_arrays([h[0] for h in held]), np.concatenate([h[1] for h in held])
+        group = linked([s for h in held for s in h[2]], sides, percent)
         child = np.flatnonzero(group != np.arange(len(group)))
-        ids = table.column("id")
         return pa.RecordBatch.from_arrays([ids.take(pa.array(child)), ids.take(pa.array(group[child]))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +160,10 @@ def links(members: DataFrame, docs: DataFrame, text: str, n: int, percent: int)
                 if held and tuple(keys[a]) != last:
                     yield compare(held)
                     held = []
-                held.append(batch.slice(a, b - a))
+                # Texts become sets of shingles as they come, so none is held.
+                part = batch.slice(a, b - a)
+                sets = [s for g in groups(part, text) for s in shingle_sets(g, text, n)]
+                held.append((part.column("id"), part.column("own").to_numpy(), sets))
                 last = tuple(keys[a])
         if held:
             yield compare(held)

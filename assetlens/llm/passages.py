@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assetlens.llm.tables import corpus_table
+from assetlens.llm.tables import corpus_table, row_hash
 from assetlens.llm.words import Words, find_words, per_group, ragged, run_hashes, sequence_hashes, sums, text_bytes, window_starts
 
 WINDOW_WORDS = 35
@@ -113,7 +113,7 @@ def remove_repeated(docs: DataFrame, text: str = "text", window_words: int = WIN
     n = window_words
     others = [c for c in docs.columns if c not in {text, "n_words", "n_removed"}]
     # Rows are told apart by all they hold, so null and repeated ids do no harm.
-    keyed = docs.select(F.xxhash64(*others, text).alias("key"), F.struct(*others).alias("row"), F.col(text).alias("text"))
+    keyed = docs.select(row_hash(docs, [*others, text]).alias("key"), F.struct(*others).alias("row"), F.col(text).alias("text"))
 
     def phrases(group: pa.RecordBatch) -> pa.RecordBatch:
         words, hashes, starts, phrase = _windows(group, "text", n)

@@ -240,4 +240,4 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
     model = fit_toxicity(docs, corpus_table(spark, folder, "labels").where(third != 1))
-    return score_toxicity(docs, model).select("doc_id", (third == 1).alias("held_out"), "score", "predicted", "passages")
+    return score_toxicity(docs, model).select("doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), "score", "predicted", "passages")

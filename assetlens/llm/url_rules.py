@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assetlens.llm.tables import corpus_table
+from assetlens.llm.tables import corpus_table, row_hash
 
 #: URLs that one sweep takes at least, and how many times as many URLs as borders.
 SWEEP_ROWS, ROWS_PER_BORDER = 2_000, 10
@@ -87,11 +87,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     names = ["host", "path", "rule", "verdict"]
     others = [c for c in urls.columns if c not in names]
     host, path = split_url(F.col(url))
-    pages = urls.select(F.struct(*others).alias("row"), host.alias("host"), path.alias("path")).withColumn("zone", zone(F.col("host")))
+    pages = urls.select(F.struct(*others).alias("row"), row_hash(urls, others).alias("hash"), host.alias("host"), path.alias("path"))
+    pages = pages.withColumn("zone", zone(F.col("host")))
     borders = rule_borders(rules)
     sizes = borders.groupBy("zone").agg((F.count("*") * ROWS_PER_BORDER).alias("least"))
-    copies = pages.groupBy("zone").agg(F.count("*").alias("rows")).join(sizes, "zone").select(
-        "zone", F.ceil(F.col("rows") / F.greatest("least", F.lit(SWEEP_ROWS))).cast("int").alias("sweeps")
+    copies = pages.groupBy("zone").agg(F.count("*").alias("rows")).join(sizes, "zone", "left").select(
+        "zone", F.ceil(F.col("rows") / F.greatest(F.coalesce("least", F.lit(0)), F.lit(SWEEP_ROWS))).cast("int").alias("sweeps")
     )
     dealt = borders.join(copies, "zone").select(
         "zone", F.explode(F.sequence(F.lit(0), F.col("sweeps") - 1)).alias("sweep"), "key", "active"
@@ -99,7 +100,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     # Broadcast: a row for SWEEP_ROWS URLs at most, as only zones of several sweeps are listed.
     numbered = pages.join(F.broadcast(copies.where("sweeps > 1")), "zone", "left")
     events = numbered.select(
-        "zone", F.pmod(F.xxhash64("row"), F.coalesce("sweeps", F.lit(1))).cast("int").alias("sweep"),
+        "zone", F.pmod("hash", F.coalesce("sweeps", F.lit(1))).cast("int").alias("sweep"),
         host_key(F.col("host")).alias("key"), F.lit(1).alias("is_url"), "row", "host", "path",
     ).unionByName(dealt.withColumn("is_url", F.lit(0)), allowMissingColumns=True)
     sweep = Window.partitionBy("zone", "sweep").orderBy("key", "is_url").rowsBetween(Window.unboundedPreceding, 0)

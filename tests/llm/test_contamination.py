@@ -45,3 +45,11 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([(1, None)], "item_id long, text string")
     assert contamination.find_contamination(docs, bench).first().n_hit == 0
     assert contamination.find_contamination(docs.limit(0), bench.limit(0)).count() == 0
+
+
+def test_items_without_an_id(spark):
+    passage = "one two three four five"
+    docs = spark.createDataFrame([(1, f"{passage} six seven"), (2, "six")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), ("a", "two three"), (None, "six seven"), ("b", None)], "item_id string, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in contamination.find_contamination(docs, items).collect()}
+    assert got == {1: (7, ["", "a"]), 2: (0, [])}

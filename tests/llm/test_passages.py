@@ -39,3 +39,4 @@ def test_null_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, text), (None, text), (1, text + " a")], "doc_id long, text string")
     assert sorted(r.text for r in remove_repeated(docs).collect()) == ["", "", "a"]
     assert remove_repeated(docs.limit(0)).count() == 0
+    assert sorted(r.text for r in remove_repeated(docs.selectExpr("*", "map(1, text) m")).collect()) == ["", "", "a"]

@@ -40,9 +40,23 @@ def test_odd_rules_and_empty_tables(spark):
     rules = spark.createDataFrame([(None, "block"), ("org", "block"), ("/x", "block"), ("a.org/", None)], "rule string, verdict string")
     assert [r.verdict for r in judge_urls(urls, rules, default="block").collect()] == ["block"] * 3
     assert judge_urls(urls.limit(0), rules).count() == 0
+    assert judge_urls(urls.selectExpr("*", "map(1, url) m"), rules).count() == 3
     assert judge_urls(urls, rules.limit(0)).count() == 3
 
 
+def test_urls_without_rules_are_dealt_out(spark, monkeypatch):
+    """A domain that no rule speaks of is not swept by one task."""
+    monkeypatch.setattr(url_rules, "SWEEP_ROWS", 50)
+    urls = spark.range(2000).selectExpr("id", "concat('http://a', id % 3, '.net/') url")
+    judged = judge_urls(urls, spark.createDataFrame([("org/", "block")], "rule string, verdict string"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [n for n in judged.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
 def test_only_built_in_functions_run(spark, small):
     plan = url_rules.judge_pages(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan)
