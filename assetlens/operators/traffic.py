@@ -28,14 +28,12 @@ def later(ms, by: int):
     return F.coalesce(F.try_add(ms, F.lit(by).cast("bigint")), F.lit(_LAST_MS))
 
 
-def parse_traffic(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None):
-    """``(events, rejects)`` from ``protocol,traffic,epoch_ms`` lines.
+def parse_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Traffic lines with their three typed fields and whether all are there.
 
-    Fields are split on ``,`` (trailing empty fields dropped), trimmed of
-    characters up to U+0020; extra fields are ignored.  ``events`` has
-    ``seq, protocol, traffic, ts_ms, ts``; ``rejects`` keeps the raw line.
+    Callers that need both events and rejects can cache this frame, so each
+    line is parsed once (see :func:`split_parsed`).
     """
-    keep = keep or ["seq"]
     fields = pin_columns(lines, _f=split_fields(F.col(value_col)))
     out = pin_columns(
         fields,
@@ -43,18 +41,31 @@ def parse_traffic(lines: DataFrame, value_col: str = "value", keep: list[str] |
         _traffic=strict_double(strip_blanks(field(F.col("_f"), 1))),
         _ts_ms=strict_long(strip_blanks(field(F.col("_f"), 2))),
     )
-    ok = F.coalesce(
-        (F.size("_f") >= 3) & F.col("_traffic").isNotNull() & F.col("_ts_ms").isNotNull(), F.lit(False)
-    )
-    events = out.filter(ok).select(
+    ok = (F.size("_f") >= 3) & F.col("_traffic").isNotNull() & F.col("_ts_ms").isNotNull()
+    return out.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+
+
+def split_parsed(parsed: DataFrame, value_col: str = "value", keep: list[str] | None = None):
+    """``(events, rejects)`` from :func:`parse_fields` output."""
+    keep = keep or ["seq"]
+    events = parsed.filter("_ok").select(
         *keep,
         F.col("_protocol").alias("protocol"),
         F.col("_traffic").alias("traffic"),
         F.col("_ts_ms").alias("ts_ms"),
         timestamp_of(F.col("_ts_ms")).alias("ts"),
     )
-    rejects = out.filter(~ok).select(*keep, F.col(value_col).alias("line"))
-    return events, rejects
+    return events, parsed.filter("not _ok").select(*keep, F.col(value_col).alias("line"))
+
+
+def parse_traffic(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None):
+    """``(events, rejects)`` from ``protocol,traffic,epoch_ms`` lines.
+
+    Fields are split on ``,`` (trailing empty fields dropped), trimmed of
+    characters up to U+0020; extra fields are ignored.  ``events`` has
+    ``seq, protocol, traffic, ts_ms, ts``; ``rejects`` keeps the raw line.
+    """
+    return split_parsed(parse_fields(lines, value_col), value_col, keep)
 
 
 def with_window(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

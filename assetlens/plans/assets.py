@@ -189,13 +189,15 @@ def labeled_scan_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+#: What the labels of a scan depend on.
+FINGERPRINT_COLUMNS = [
+    "os_info", "system_fingerprint_info", "device_type", "running", "open_services", "middleware", "databases",
+]
+
+
 def host_label_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels of each address's latest scan, with label names."""
-    scans = stages.parsed(spark, base_dir)
-    latest = inv_ops.latest_per_ip(
-        scans,
-        ["os_info", "system_fingerprint_info", "device_type", "running", "open_services", "middleware", "databases"],
-    )
+    latest = inv_ops.latest_per_ip(stages.parsed(spark, base_dir), FINGERPRINT_COLUMNS)
     matched = label_ops.match_labels(latest, stages.dictionary(spark, base_dir))
     return matched.join(latest.select("seq", "ip"), "seq").select(
         "ip", "id", "label_1", "label_2", F.col("seq").alias("last_seq")
@@ -242,6 +244,12 @@ def _labeled_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     return stages.enriched(spark, base_dir, stages.labeled(spark, base_dir, scans))
 
 
+def _latest_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each address's latest scan, labeled and looked up: all that an inventory write depends on."""
+    latest = inv_ops.latest_per_ip(stages.parsed(spark, base_dir), FINGERPRINT_COLUMNS)
+    return stages.enriched(spark, base_dir, stages.labeled(spark, base_dir, latest))
+
+
 def new_scans(spark: SparkSession, base_dir: str) -> DataFrame:
     new, _ = inv_ops.split_new_and_known(_labeled_enriched(spark, base_dir))
     return new.select("seq", "ip", "os_info", "label_id")
@@ -253,12 +261,12 @@ def known_scans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def insert_new_assets(spark: SparkSession, base_dir: str, now: str = AS_OF) -> DataFrame:
-    new, _ = inv_ops.split_new_and_known(_labeled_enriched(spark, base_dir))
+    new, _ = inv_ops.split_new_and_known(_latest_enriched(spark, base_dir))
     return inv_ops.insert_new_assets(new, stages.now_ms_text(now), INVENTORY_RULE_COLUMNS)
 
 
 def update_known_assets(spark: SparkSession, base_dir: str, now: str = AS_OF) -> DataFrame:
-    _, known = inv_ops.split_new_and_known(_labeled_enriched(spark, base_dir))
+    _, known = inv_ops.split_new_and_known(_latest_enriched(spark, base_dir))
     return inv_ops.update_known_assets(
         stages.inventory(spark, base_dir), known, stages.now_ms_text(now), INVENTORY_RULE_COLUMNS
     )
@@ -276,7 +284,7 @@ def next_inventory(spark: SparkSession, base_dir: str, now: str = AS_OF) -> Data
     """Every stored asset, updated by its latest scan, and one new row per new address."""
     return inv_ops.upsert_inventory(
         stages.inventory(spark, base_dir),
-        _labeled_enriched(spark, base_dir),
+        _latest_enriched(spark, base_dir),
         stages.now_ms_text(now),
         INVENTORY_COLUMNS,
     )

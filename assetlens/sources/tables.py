@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from assetlens import schemas
 from assetlens.operators.common import spread
 from assetlens.session import prepare
+from assetlens.sources.topics import topic_lines
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -33,15 +34,16 @@ def read_lines(
     streaming: bool = False,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read a line source as ``(seq, received_at, value)``.
 
     ``source`` is a Parquet table (file or folder of files) of
     ``(seq, received_at, line)`` rows; with ``fmt="text"``, a folder of
     text files with one message per line (no arrival position or time is
-    available then); with ``fmt="kafka"``, a topic name, ``seq`` being the
-    offset (ordered within a topic partition) and ``received_at`` the
-    broker timestamp.  With ``streaming=True`` the same source is read
+    available then); with ``fmt="kafka"``, a topic name (see
+    :func:`assetlens.sources.topics.topic_lines`), where ``options`` are those
+    of the topic source.  With ``streaming=True`` the same source is read
     incrementally; files are picked up in name order, which the stream
     writers in this library keep equal to arrival order.  Lines are kept
     byte for byte: nothing is trimmed or dropped.
@@ -49,12 +51,7 @@ def read_lines(
     prepare(spark)
     if fmt == "kafka":
         reader = spark.readStream if streaming else spark.read
-        raw = reader.format("kafka").option("subscribe", source).load()
-        return raw.select(
-            F.col("offset").alias("seq"),
-            F.col("timestamp").alias("received_at"),
-            F.col("value").cast("string").alias("value"),
-        )
+        return topic_lines(reader.format("kafka").options(**options or {}).option("subscribe", source).load())
     if fmt == "text":
         reader = spark.readStream if streaming else spark.read
         raw = reader.format("text").load(source)

@@ -86,7 +86,8 @@ class TrafficWindowJob:
             raise StoppedForDrill(batch_id)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        events, rejects = traffic_ops.parse_traffic(batch)
+        parsed = traffic_ops.parse_fields(batch).cache()
+        events, rejects = traffic_ops.split_parsed(parsed)
         self.store.append("rejects", batch_id, rejects)
         prev_m = self._before("hwm", batch_id, HWM).agg(F.max("max_ts").alias("m")).first()["m"]
         prev_windows = self._before("windows", batch_id, WINDOWS).cache()
@@ -161,8 +162,8 @@ class TrafficWindowJob:
         )
         self.store.write_version("windows", batch_id, keep.select(*WINDOWS.fieldNames()))
         self.store.write_version("hwm", batch_id, self.spark.createDataFrame([(m_after,)], HWM))
-        classed.unpersist()
-        prev_windows.unpersist()
+        for df in (classed, prev_windows, parsed):
+            df.unpersist()
 
     # end of input ---------------------------------------------------------------
 
