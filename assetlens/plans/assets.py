@@ -130,6 +130,11 @@ def collect_label_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_ops.collect_label_ids(scans, stages.dictionary(spark, base_dir)).select("seq", "label_id")
 
 
+def labels_by_distinct_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which software texts the scans report, how often, and with which labels; those without any need keywords."""
+    return label_ops.label_distinct_texts(stages.parsed(spark, base_dir), stages.dictionary(spark, base_dir))
+
+
 def write_labeled_scans_rows(scans: DataFrame, ranges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Labeled-scan export rows for parsed scans (located and labeled)."""
     located = geo_ops.geolocate(scans, ranges)

@@ -134,6 +134,15 @@ def test_labels_beyond_the_broadcast_limit(spark, base, monkeypatch):
            [(s["seq"], ",".join(str(i) for i in brute.label_ids(s, dic))) for s in scans])
 
 
+def test_distinct_texts_with_their_labels(spark, base):
+    dic = brute.dictionary(base)
+    texts = {}
+    for s in brute.parsed(base):
+        texts.setdefault(brute.fingerprint(s).lower(), []).append((s["seq"], ",".join(str(i) for i in brute.label_ids(s, dic))))
+    expect(rows(assets.labels_by_distinct_text(spark, base)),
+           [(t, len(found), min(found)[0], max(found)[0], found[0][1]) for t, found in texts.items()])
+
+
 KINDS = {  # event type and description of each alarm kind
     "OPEN_PORT": ("caeb35e1f83740cdae23256c43993ce3", "开放了超过阈值数量的端口/服务"),
     "ASSET_CHANGE": ("4e9c17e2ce384e62b6c9513363734c03", "疑似资产被替换"),

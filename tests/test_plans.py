@@ -49,7 +49,45 @@ def test_labels_add_no_shuffle(spark, small, monkeypatch):
     assert "hashpartitioning(seq" not in within_limit and "NestedLoopJoin" not in within_limit
     monkeypatch.setattr(labels, "MAX_BROADCAST_LABELS", 0)
     beyond_limit = plan()
-    assert "hashpartitioning(seq" in beyond_limit and "NestedLoopJoin" not in beyond_limit
+    assert "hashpartitioning(_key" in beyond_limit and "NestedLoopJoin" not in beyond_limit
+
+
+def test_hot_piece_and_hot_text_are_split(spark, monkeypatch):
+    """Most texts share the rarest piece of a keyword, and a third of the scans share one text."""
+    from pyspark.sql import functions as F
+
+    from assetlens.operators import labels
+
+    monkeypatch.setattr(labels, "MAX_BROADCAST_LABELS", 0)
+    none = F.array().cast("array<struct<name:string,port:int,version:string>>")
+    scans = spark.range(60_000, numPartitions=8).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, "Qqq").when(F.col("id") % 3 == 1, F.concat(F.lit("qqQ "), F.hex("id")))
+        .otherwise(F.concat(F.lit("v"), F.col("id") % 50)).alias("os_info"),
+        *[F.lit("").alias(c) for c in ("system_fingerprint_info", "device_type", "running")],
+        *[none.alias(c) for c in ("open_services", "middleware", "databases")],
+    )
+    dictionary = spark.createDataFrame([("qqq", 1, "a", None), ("V7", 2, "b", None), ("zzz", 3, "c", None)], "keyword string, id int, label_1 string, label_2 string")
+    low = {
+        "spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
+    }
+    before = {key: spark.conf.get(key, None) for key in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        matched = labels.match_labels(scans, dictionary)
+        rows = matched.collect()
+        assert sum(r["id"] == 1 for r in rows) == 40_000
+        assert sum(r["id"] == 2 for r in rows) == sum(i % 50 == 7 for i in range(2, 60_000, 3)) > 0
+        assert len({r["seq"] for r in rows}) == len(rows)
+        assert _plan(matched).count("skew=true") >= 2
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_hot_address_is_split_in_the_inventory_lookup(spark):
