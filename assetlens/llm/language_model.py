@@ -7,9 +7,13 @@ classes uses hashed features: the word before, the one before that (a skip
 feature) and the classes of both.  Shares come from counts over all training
 texts, with 0.5 added for each known token and for the unknown ones.
 
-*Training.*  In each round, every task improves the current weights by gradient
-steps over its documents.  The changes are added up by slices of the weights,
-on the executors, and averaged.  Together the rounds take every training text once.
+*Training.*  The weights start from how often each feature precedes each class,
+counted over all texts, so they hold what the whole corpus says however it is
+dealt out.  In each round, every task then improves them by gradient steps over
+its documents.  The changes are added up by slices of the weights, on the
+executors, and a feature's are averaged over the tokens that had it.  Together
+the rounds take every training text once.  The more distinct tokens there are,
+the more rows of weights.
 
 *Counts.*  The most frequent tokens, up to a fixed number, travel to every task.
 Rare ones stay in a table and are joined with the rare tokens of each text.
@@ -17,8 +21,9 @@ Rare ones stay in a table and are joined with the rare tokens of each text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +36,10 @@ from assetlens.session import work_root
 
 #: Classes; the last one is the end of a text.
 CLASSES = 32
-#: Rows of weights for each kind of feature, and kinds.
-BUCKETS, KINDS = 2048, 3
+#: Kinds of features, and the least and most rows of weights for each; between them, rows follow the distinct tokens.
+KINDS, LEAST_BUCKETS, MOST_BUCKETS = 3, 1 << 11, 1 << 14
+#: Tokens by which a feature's counts are drawn to those of all tokens, and the part of its log-odds that it starts with.
+PRIOR_TOKENS, START_SHARE = 20, 0.5
 ROUNDS = 2
 #: Tokens in a gradient step, and the size of the first steps.
 STEP_TOKENS, RATE = 4096, 0.3
@@ -56,7 +63,7 @@ class Tokens:
     classes: np.ndarray
     bounds: np.ndarray
 
-    def features(self) -> np.ndarray:
+    def features(self, buckets: int) -> np.ndarray:
         """The rows of weights that apply to each token, one column for each kind of feature."""
         one, two = np.full(len(self.hashes), _BEGIN), np.full(len(self.hashes), _BEGIN)
         class_one, class_two = np.full(len(self.hashes), CLASSES - 1), np.full(len(self.hashes), CLASSES - 1)
@@ -66,8 +73,8 @@ class Tokens:
         one[first], two[first], two[second] = _BEGIN, _BEGIN, _BEGIN
         class_one[first], class_two[first], class_two[second] = CLASSES - 1, CLASSES - 1, CLASSES - 1
         pair = class_one * CLASSES + class_two
-        rows = [mix(one) % np.uint64(BUCKETS), mix(two ^ _END) % np.uint64(BUCKETS), pair % BUCKETS]
-        return np.stack([r.astype(np.int64) + k * BUCKETS for k, r in enumerate(rows)], axis=1)
+        rows = [mix(one) % np.uint64(buckets), mix(two ^ _END) % np.uint64(buckets), pair % buckets]
+        return np.stack([r.astype(np.int64) + k * buckets for k, r in enumerate(rows)], axis=1)
 
 
 def tokens(group: pa.RecordBatch, text: str) -> Tokens:
@@ -123,7 +130,7 @@ def class_probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndar
 
 def improve(weights: np.ndarray, bias: np.ndarray, seen: np.ndarray, found: Tokens) -> None:
     """Gradient steps over some tokens; ``seen`` sums up squared gradients, which makes steps smaller."""
-    features = found.features()
+    features = found.features(len(weights) // KINDS)
     for a in range(0, len(features), STEP_TOKENS):
         rows, classes = features[a : a + STEP_TOKENS], found.classes[a : a + STEP_TOKENS]
         gradient = class_probabilities(weights, bias, rows)
@@ -167,42 +174,66 @@ def count_tokens(docs: DataFrame, text: str) -> DataFrame:
     return counted.groupBy("hash", "class").agg(F.sum("n").alias("n"))
 
 
+def add_up(docs: DataFrame, text: str, shape: tuple[int, int], work: Callable[[Iterator[Tokens]], np.ndarray]) -> np.ndarray:
+    """The sum of the matrices that ``work`` makes of each task's tokens, added up in slices on the executors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (tokens(group, text) for batch in batches for group in groups(batch, text))
+        first = next(found, None)
+        if first is not None:
+            parts = np.split(work(chain([first], found)).astype(np.float32), SLICES)
+            for k, part in enumerate(parts):
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.tobytes()])], ["slice", "part"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[k] = total.get(k, 0.0) + np.frombuffer(part.as_buffer(), np.float32).astype(np.float64)
+        for k, part in total.items():
+            yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.tobytes()])], ["slice", "part"])
+
+    kind = "slice long, part binary"
+    result = np.zeros((SLICES, shape[0] * shape[1] // SLICES))
+    for r in docs.select(text).mapInArrow(run, kind).repartition("slice").mapInArrow(add, kind).collect():
+        result[r.slice] = np.frombuffer(r.part)
+    return result.reshape(shape)
+
+
+def first_weights(docs: DataFrame, text: str, buckets: int, class_tokens: np.ndarray) -> np.ndarray:
+    """For each feature, a part of the log-odds of the classes that follow it."""
+    rows = buckets * KINDS
+
+    def count(found: Iterator[Tokens]) -> np.ndarray:
+        total = np.zeros(rows * CLASSES)
+        for part in found:
+            cells = part.features(buckets) * CLASSES + part.classes[:, None]
+            total += np.bincount(cells.ravel(), minlength=len(total))
+        return total.reshape(rows, CLASSES)
+
+    follows = add_up(docs, text, (rows, CLASSES), count)
+    share = (class_tokens + 1) / (class_tokens.sum() + CLASSES)
+    smooth = (follows + PRIOR_TOKENS * share) / (follows.sum(axis=1, keepdims=True) + PRIOR_TOKENS)
+    return (START_SHARE * np.log(smooth / share)).astype(np.float32)
+
+
 def train_round(docs: DataFrame, text: str, model: LanguageModel) -> np.ndarray:
-    """The mean change of the weights after each task has learned from its documents."""
+    """How the weights change when each task has learned from its documents.
+
+    A feature's changes are averaged over the tokens that had it, so tasks that never saw it don't count.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model.part())
-    rows = BUCKETS * KINDS // SLICES
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(found: Iterator[Tokens]) -> np.ndarray:
         start, bias = shared.value.weights, shared.value.bias
-        weights, seen, n = start.copy(), np.zeros_like(start), 0
-        for batch in batches:
-            for group in groups(batch, text):
-                found = tokens(group, text)
-                improve(weights, bias, seen, found)
-                n += len(found.hashes)
-        if n:
-            change = (weights - start).astype(np.float16).reshape(SLICES, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES)), pa.array([n] * SLICES), pa.array([c.tobytes() for c in change])], ["slice", "n", "change"])
+        weights, seen, times = start.copy(), np.zeros_like(start), np.zeros(len(start))
+        for part in found:
+            improve(weights, bias, seen, part)
+            times += np.bincount(part.features(len(start) // KINDS).ravel(), minlength=len(start))
+        return np.column_stack([(weights - start) * times[:, None], times])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, list] = {}
-        for batch in batches:
-            for k, n, change in zip(*(c.to_pylist() for c in batch.columns)):
-                held = total.setdefault(k, [0, 0.0])
-                held[0] += n
-                held[1] = held[1] + n * np.frombuffer(change, np.float16).astype(np.float64)
-        if total:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(total)), pa.array([h[0] for h in total.values()]), pa.array([(h[1] / h[0]).tobytes() for h in total.values()])],
-                ["slice", "n", "change"],
-            )
-
-    kind = "slice long, n long, change binary"
-    changes = docs.select(text).mapInArrow(learn, kind).repartition("slice").mapInArrow(add, kind)
-    mean = np.zeros((SLICES, rows * CLASSES))
-    for r in changes.collect():
-        mean[r.slice] = np.frombuffer(r.change)
-    return mean.reshape(-1, CLASSES).astype(np.float32)
+    total = add_up(docs, text, (len(model.weights), CLASSES + 1), learn)
+    return (total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32)
 
 
 def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
@@ -223,11 +254,13 @@ def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
             break
         least = r.power
     frequent = counts.where(F.floor(F.log2("n")) >= least).select("hash", "n").toPandas().sort_values("hash")
+    buckets = min(max(1 << int(types.sum()).bit_length(), LEAST_BUCKETS), MOST_BUCKETS)
     model = LanguageModel(
-        np.zeros((BUCKETS * KINDS, CLASSES), np.float32), totals, types,
+        np.zeros((buckets * KINDS, CLASSES), np.float32), totals, types,
         frequent["hash"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), counts,
     )
     if totals.sum():
+        model.weights = first_weights(docs, text, buckets, totals)
         for k in range(ROUNDS):
             model.weights = model.weights + train_round(docs.where(F.pmod(F.xxhash64(text), F.lit(ROUNDS)) == k), text, model)
     return model
@@ -247,7 +280,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     def work(group: pa.RecordBatch) -> pa.RecordBatch:
         known = shared.value
         found = tokens(group, text)
-        features = found.features()
+        features = found.features(len(known.weights) // KINDS)
         of_class = np.empty(len(features))
         for a in range(0, len(features), STEP_TOKENS):
             p = class_probabilities(known.weights, known.bias, features[a : a + STEP_TOKENS])

@@ -83,21 +83,24 @@ def maximal_segments(places: list[int], scores: list[float], other: float = OTHE
     ``other``.  Returns first position, last position and score of each.
     """
     kept: list[tuple[int, int, float, float]] = []
+    # For each kept segment, the nearest earlier one that begins lower.  Searches follow these links,
+    # so no segment is passed twice and the time is linear.
+    lower: list[int] = []
     total, before = 0.0, -1
     for place, score in zip(places, scores):
         left = total + other * (place - before - 1)
         total, before = left + score, place
         first, low, high = place, left, total
         while True:
-            # The nearest earlier segment that begins lower than this one.
             j = len(kept) - 1
             while j >= 0 and kept[j][2] >= low:
-                j -= 1
+                j = lower[j]
             if j < 0 or kept[j][3] >= high:
                 kept.append((first, place, low, high))
+                lower.append(j)
                 break
             first, low = kept[j][0], kept[j][2]
-            del kept[j:]
+            del kept[j:], lower[j:]
     return [(a, b, high - low) for a, b, low, high in kept]
 
 

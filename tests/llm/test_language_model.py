@@ -47,3 +47,13 @@ def test_empty_tables_and_repeated_rows(spark):
     assert sorted(r.n_known for r in rows) == [1, 3, 3]
     assert lm.score_texts(docs, lm.fit_language_model(docs.limit(0))).where("n_known = 0 and score < 0").count() == 3
     assert lm.score_texts(docs.limit(0), lm.fit_language_model(docs)).count() == 0
+
+
+def test_the_model_does_not_depend_on_how_documents_are_dealt_out(spark, small):
+    docs = corpus_table(spark, small.replace("sf0.001", "sf0.01"), "documents").select("doc_id", "text")
+    held = docs.where("crc32(cast(doc_id as string)) % 5 = 1")
+    gains = []
+    for parts in (1, 64):
+        model = lm.fit_language_model(docs.where("crc32(cast(doc_id as string)) % 5 != 1").repartition(parts))
+        gains.append(lm.score_texts(held, model).selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0])
+    assert min(gains) > 0.12 and abs(gains[0] - gains[1]) < 0.02

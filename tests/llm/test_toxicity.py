@@ -1,6 +1,7 @@
 """Segments against a search of all segments, and accuracy on held-out documents.  All texts are made up."""
 
 import random
+import time
 
 from assetlens.llm import toxicity
 from assetlens.llm.tables import corpus_table
@@ -26,6 +27,15 @@ def test_segments_are_maximal():
         assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want))
 
 
+def test_time_is_linear_in_isolated_words():
+    """Each listed word is a segment of its own, and each begins lower than all before it or higher than all."""
+    n = 200_000
+    for other in (-2.0, -0.5):
+        start = time.process_time()
+        found = toxicity.maximal_segments(list(range(0, 3 * n, 3)), [1.0] * n, other=other)
+        assert len(found) == n and time.process_time() - start < 10
+
+
 def test_held_out_documents(spark, small):
     folder = small.replace("sf0.001", "sf0.1")
     labels = corpus_table(spark, folder, "labels").groupBy("doc_id").agg({"toxic": "max"}).toDF("doc_id", "toxic")
