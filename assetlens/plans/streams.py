@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assetlens.operators import traffic as traffic_ops
 from assetlens.schemas import INVENTORY_RULE_COLUMNS
 from assetlens.session import new_run_dir, prepare
-from assetlens.sources.replay import land_in_order
+from assetlens.sources.replay import files_per_batch, land_in_order
 from assetlens.sources.tables import read_table
 from assetlens.streaming.traffic_jobs import run_traffic_job
 
@@ -24,7 +24,7 @@ REPLAY_PARTS = 4
 
 
 def land(spark: SparkSession, base_dir: str, table: str, folder: str, parts: int = REPLAY_PARTS) -> str:
-    """Land a stored line table as ``parts`` seq-ordered files in ``folder``."""
+    """Land a stored line table in ``folder``, in seq order and for ``parts`` micro-batches."""
     land_in_order(read_table(spark, base_dir, table), folder, "seq", parts)
     return folder
 
@@ -34,7 +34,7 @@ def _traffic_run(spark, base_dir, name, delay_ms, lateness_ms, parts=REPLAY_PART
     run = new_run_dir(spark, name)
     source = land(spark, base_dir, "traffic_logs", f"{run}/source", parts)
     return run_traffic_job(spark, source, f"{run}/out", f"{run}/checkpoint", delay_ms=delay_ms,
-                           lateness_ms=lateness_ms)
+                           lateness_ms=lateness_ms, max_files_per_trigger=files_per_batch(spark, source))
 
 
 def _firings_out(firings: DataFrame) -> DataFrame:
@@ -79,8 +79,9 @@ def traffic_job_restart(spark: SparkSession, base_dir: str, stop_after: int = 1)
     run = new_run_dir(spark, "traffic-restart")
     source = land(spark, base_dir, "traffic_logs", f"{run}/source")
     args = (spark, source, f"{run}/out", f"{run}/checkpoint")
-    run_traffic_job(*args, stop_after=stop_after)
-    job = run_traffic_job(*args)
+    files = files_per_batch(spark, source)
+    run_traffic_job(*args, stop_after=stop_after, max_files_per_trigger=files)
+    job = run_traffic_job(*args, max_files_per_trigger=files)
     return _firings_out(job.firings()).select("protocol", "window_start", "window_end", "firing", "traffic")
 
 
@@ -90,7 +91,8 @@ def _pattern_run(spark: SparkSession, base_dir: str, name: str, **params):
     prepare(spark)
     run = new_run_dir(spark, name)
     source = land(spark, base_dir, "user_messages", f"{run}/source")
-    return run_message_patterns(spark, source, f"{run}/out", f"{run}/checkpoint", **params)
+    return run_message_patterns(spark, source, f"{run}/out", f"{run}/checkpoint",
+                                max_files_per_trigger=files_per_batch(spark, source), **params)
 
 
 def message_pattern_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,7 +140,7 @@ def _asset_run(spark: SparkSession, base_dir: str, name: str, feedback: bool = T
     scans = land(spark, base_dir, "scan_messages", f"{run}/scans")
     changes = land(spark, base_dir, "change_log", f"{run}/changes", change_parts)
     args = (spark, scans, changes, f"{run}/out", f"{run}/checkpoint")
-    inputs = asset_job_inputs(spark, base_dir)
+    inputs = asset_job_inputs(spark, base_dir) | {"max_files_per_trigger": [files_per_batch(spark, f) for f in (scans, changes)]}
     if restart_after is not None:
         run_asset_scan_job(*args, feedback=feedback, stop_after=restart_after, **inputs, **options)
     return run_asset_scan_job(*args, feedback=feedback, **inputs, **options)
@@ -189,7 +191,8 @@ def _route_run(spark: SparkSession, base_dir: str, name: str, **tasks):
     prepare(spark)
     run = new_run_dir(spark, name)
     source = land(spark, base_dir, "scan_messages", f"{run}/source")
-    return run_message_routes(spark, source, f"{run}/out", f"{run}/checkpoint", **tasks)
+    return run_message_routes(spark, source, f"{run}/out", f"{run}/checkpoint",
+                              max_files_per_trigger=files_per_batch(spark, source), **tasks)
 
 
 def stream_route_scans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,7 +216,8 @@ def stream_labeled_scans(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "labeled-scans")
     source = land(spark, base_dir, "scan_messages", f"{run}/source")
     job = run_labeled_scans(spark, source, f"{run}/out", f"{run}/checkpoint", ranges=read_table(spark, base_dir, "ip_ranges"),
-                            labels_loader=lambda: stages.dictionary(spark, base_dir))
+                            labels_loader=lambda: stages.dictionary(spark, base_dir),
+                            max_files_per_trigger=files_per_batch(spark, source))
     return job.labeled_scans().select(
         "seq", "device_ip_address", "ip_address_ownership", "label_id", "collect_type"
     )
@@ -237,7 +241,8 @@ def inventory_sync_job(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshot = inventory_by_ip(read_table(spark, base_dir, "asset_inventory"), schemas.INVENTORY_COLUMNS)
     job = run_change_sync(spark, source, f"{run}/out", f"{run}/checkpoint", database="assetdb",
                           table="assets_base", row_schema=schemas.INVENTORY, key="ips",
-                          columns=schemas.INVENTORY_COLUMNS, snapshot=snapshot)
+                          columns=schemas.INVENTORY_COLUMNS, snapshot=snapshot,
+                          max_files_per_trigger=files_per_batch(spark, source))
     return job.current().select(*SYNC_COLUMNS)
 
 
@@ -250,7 +255,8 @@ def stream_user_state(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "user-state")
     source = land(spark, base_dir, "change_log", f"{run}/source")
     job = run_change_sync(spark, source, f"{run}/out", f"{run}/checkpoint", database="test", table="user",
-                          row_schema=schemas.USER_ROW, key="name", columns=["id", "name"])
+                          row_schema=schemas.USER_ROW, key="name", columns=["id", "name"],
+                          max_files_per_trigger=files_per_batch(spark, source))
     return job.current().select("name", F.col("id").cast("int").alias("id"))
 
 
@@ -261,7 +267,8 @@ def user_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     run = new_run_dir(spark, "user-lookup")
     names, changes = (land(spark, base_dir, t, f"{run}/{t}") for t in ("name_lines", "change_log"))
-    job = run_user_lookup(spark, names, changes, f"{run}/out", f"{run}/checkpoint")
+    job = run_user_lookup(spark, names, changes, f"{run}/out", f"{run}/checkpoint",
+                          max_files_per_trigger=[files_per_batch(spark, f) for f in (names, changes)])
     return job.hits()
 
 
@@ -289,5 +296,6 @@ def polled_inventory_alarms(spark: SparkSession, base_dir: str, poll_seconds: in
     job = run_polled_inventory_alarms(
         spark, scans, changes, f"{run}/out", f"{run}/checkpoint", inventory=read_table(spark, base_dir, "asset_inventory"),
         blacklist=read_table(spark, base_dir, "ip_blacklist"), poll_seconds=poll_seconds,
+        max_files_per_trigger=[files_per_batch(spark, f) for f in (scans, changes)],
     )
     return job.raised()

@@ -74,12 +74,13 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
-def merged_lines(spark: SparkSession, sources: dict[str, str], max_files_per_trigger: int = 1) -> DataFrame:
-    """Several line sources as one stream tagged with ``_src``."""
+def merged_lines(spark: SparkSession, sources: dict[str, str], max_files_per_trigger: int | list[int] = 1) -> DataFrame:
+    """Several line sources as one stream tagged with ``_src``; each may have its own number of files per trigger."""
+    files = max_files_per_trigger if isinstance(max_files_per_trigger, list) else [max_files_per_trigger] * len(sources)
     streams = [
-        read_lines(spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+        read_lines(spark, path, streaming=True, max_files_per_trigger=most)
         .withColumn("_src", F.lit(name))
-        for name, path in sources.items()
+        for (name, path), most in zip(sources.items(), files, strict=True)
     ]
     out = streams[0]
     for s in streams[1:]:
@@ -147,10 +148,10 @@ class LabeledScansJob:
 
 
 def run_labeled_scans(spark: SparkSession, source: str, target: str, checkpoint: str, *, ranges: DataFrame,
-                      labels_loader: Callable[[], DataFrame], **options) -> LabeledScansJob:
+                      labels_loader: Callable[[], DataFrame], max_files_per_trigger: int = 1, **options) -> LabeledScansJob:
     """Label the scans of a source until its current end."""
     job = LabeledScansJob(spark, target, ranges, labels_loader, **options)
-    return _run(job, read_lines(spark, source, streaming=True, max_files_per_trigger=1), checkpoint, None)
+    return _run(job, read_lines(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger), checkpoint, None)
 
 
 class AssetScanJob(MessageRouteJob):
@@ -281,17 +282,17 @@ def _run(job, stream: DataFrame, checkpoint: str, stop_after: int | None, finish
 
 
 def run_message_routes(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       tasks: DataFrame | None = None, now: str | None = None) -> MessageRouteJob:
+                       tasks: DataFrame | None = None, now: str | None = None, max_files_per_trigger: int = 1) -> MessageRouteJob:
     """Route the messages of a source until its current end."""
     job = MessageRouteJob(spark, target, tasks, now)
-    return _run(job, read_lines(spark, source, streaming=True, max_files_per_trigger=1), checkpoint, None)
+    return _run(job, read_lines(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger), checkpoint, None)
 
 
 def run_asset_scan_job(spark: SparkSession, scan_source: str, change_source: str, target: str, checkpoint: str,
                        *, inventory: DataFrame, tasks: DataFrame, ranges: DataFrame,
                        labels_loader: Callable[[], DataFrame], blacklist: DataFrame, now: str,
                        threshold: int = alarm_ops.DEFAULT_THRESHOLD, feedback: bool = True,
-                       max_files_per_trigger: int = 1, stop_after: int | None = None, finish: bool = True,
+                       max_files_per_trigger: int | list[int] = 1, stop_after: int | None = None, finish: bool = True,
                        **kwargs) -> AssetScanJob:
     """Run the asset job over the scan and change sources until their current end.
 
@@ -417,7 +418,7 @@ class UserLookupJob:
 
 
 def run_user_lookup(spark: SparkSession, names_source: str, change_source: str, target: str, checkpoint: str,
-                    max_files_per_trigger: int = 1, stop_after: int | None = None) -> UserLookupJob:
+                    max_files_per_trigger: int | list[int] = 1, stop_after: int | None = None) -> UserLookupJob:
     job = UserLookupJob(spark, target, stop_after)
     stream = merged_lines(spark, {"names": names_source, "change": change_source}, max_files_per_trigger)
     return _run(job, stream, checkpoint, stop_after, finish=True)
@@ -487,7 +488,7 @@ class PolledInventoryAlarmsJob:
 def run_polled_inventory_alarms(spark: SparkSession, scan_source: str, change_source: str, target: str, checkpoint: str, *,
                                 inventory: DataFrame, blacklist: DataFrame,
                                 threshold: int = alarm_ops.DEFAULT_THRESHOLD, poll_seconds: int = 60,
-                                max_files_per_trigger: int = 1) -> PolledInventoryAlarmsJob:
+                                max_files_per_trigger: int | list[int] = 1) -> PolledInventoryAlarmsJob:
     job = PolledInventoryAlarmsJob(spark, target, inventory, blacklist, threshold, poll_seconds)
     stream = merged_lines(spark, {"scan": scan_source, "change": change_source}, max_files_per_trigger)
     return _run(job, stream, checkpoint, None, finish=True)
