@@ -19,6 +19,8 @@ from assetlens.operators.common import pin_columns
 from assetlens.operators.sizing import is_small
 
 MAX_BROADCAST_LABELS = 10_000
+#: Keywords that are sent to the texts by their rarest pieces; beyond it, the pieces of the texts are shuffled.
+MAX_BROADCAST_KEYWORDS = 200_000
 #: Characters in the pieces by which texts and the keywords of a large dictionary meet.
 PIECE_LENGTH = 3
 
@@ -138,18 +140,22 @@ def match_texts(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     ``texts`` has a unique ``_key`` and a lower-cased ``_text``.  A text that
     contains a keyword contains every piece of it, so texts and keywords meet
-    at the rarest one; the whole keyword is then looked for in the text.  Both
-    sides of that join come straight from a shuffle, so adaptive execution can
-    split a piece that many texts share.
+    at the rarest one; the whole keyword is then looked for in the text.  The
+    keywords go to the texts, whose many pieces so never leave their task.
+    Only for a dictionary too large for that both are shuffled, and adaptive
+    execution can split a piece that many texts share.
     """
     # The end is padded, so that all shorter stretches are the beginnings of pieces.
     whole = pin_columns(texts.select("_key", "_text"), _whole=_pieces(F.concat("_text", F.lit("\0" * (PIECE_LENGTH - 1)))))
     shorter = [_beginnings(F.col("_whole"), n) for n in range(1, PIECE_LENGTH)]
-    cut = whole.select("_key", F.concat(F.array(F.lit("")), "_whole", *shorter).alias("_pieces"))
+    cut = whole.select("_key", "_text", F.concat(F.array(F.lit("")), "_whole", *shorter).alias("_pieces"))
     keywords = _labels_by_id(dictionary).select("id", "label_1", "label_2", F.explode("_keywords").alias("_keyword"))
-    candidates = cut.select("_key", F.explode("_pieces").alias("_piece")).join(_rarest_pieces(cut, keywords), "_piece")
-    found = candidates.join(texts.select("_key", "_text"), "_key").where(F.col("_text").contains(F.col("_keyword")))
-    return found.select("_key", "id", "label_1", "label_2").distinct()
+    rarest = _rarest_pieces(cut, keywords)
+    if is_small(dictionary, MAX_BROADCAST_KEYWORDS):
+        candidates = cut.select("_key", "_text", F.explode("_pieces").alias("_piece")).join(F.broadcast(rarest), "_piece")
+    else:
+        candidates = cut.select("_key", F.explode("_pieces").alias("_piece")).join(rarest, "_piece").join(texts.select("_key", "_text"), "_key")
+    return candidates.where(F.col("_text").contains(F.col("_keyword"))).select("_key", "id", "label_1", "label_2").distinct()
 
 
 def _keyed(scans: DataFrame) -> DataFrame:
