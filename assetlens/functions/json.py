@@ -7,8 +7,11 @@ nested field as text first and parsing it in a second step accepts both.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assetlens import schemas
 
@@ -20,6 +23,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_MARK = "\x03"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def json_value(text: Column) -> Column:
     """The text of a single valid JSON value, else null.
 
@@ -28,21 +36,36 @@ def json_value(text: Column) -> Column:
     after it makes the array invalid or longer.
     """
     parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
-    return F.when((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _END), F.get(parts, F.lit(0)))
+    return once(parts, lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1)) == _END), F.get(p, F.lit(0))))
 
 
-def object_keys(text: Column) -> Column:
-    """Keys of a JSON object held in ``text``; null for anything else.
+def _read_object(text: Column, schema: T.StructType, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the fields of a text that is one JSON object and nothing else, else null.
 
-    Null when the text is not valid JSON, or is an array, a string, a number
-    or ``null``.  An empty object gives an empty array.
+    The text is read once; fields outside ``schema`` are checked and passed over.
     """
-    return F.json_object_keys(json_value(text))
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.StringType())]))
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]')), marked, _STRICT)
+
+    def whole(p: Column) -> Column:
+        return (F.size(p) == 2) & F.get(p, F.lit(0)).isNotNull() & F.get(p, F.lit(1))[_END].isNotNull()
+
+    return once(parts, lambda p: F.when(whole(p), use(F.get(p, F.lit(0)))))
+
+
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of ``schema`` of a text that is one JSON object and nothing else, else null."""
+    return _read_object(text, schema, lambda found: F.struct(*[found[name].alias(name) for name in schema.fieldNames()]))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object and nothing else."""
-    return F.coalesce(text.rlike(r"^[\t\n\r ]*\{"), F.lit(False)) & json_value(text).isNotNull()
+    return F.coalesce(_read_object(text, T.StructType(), lambda _: F.lit(True)), F.lit(False))
+
+
+def is_empty_object(text: Column) -> Column:
+    """Whether a JSON object has no keys; null when the text is anything but one JSON object."""
+    return F.when(is_json_object(text), text.rlike(r"^[\t\n\r ]*\{[\t\n\r ]*\}"))
 
 
 def is_json_array(text: Column) -> Column:

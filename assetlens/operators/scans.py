@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlens import schemas
-from assetlens.functions.json import is_json_object, object_keys, parse_components
+from assetlens.functions.json import is_empty_object, json_object, parse_components
 from assetlens.operators.common import pin_columns
 
 ROUTE_MARKER = "marker"
@@ -20,12 +20,8 @@ ROUTE_SCAN = "scan"
 ROUTE_INVALID = "invalid"
 
 
-def _route_expr(line_is_object, info_keys):
-    return (
-        F.when(~line_is_object | info_keys.isNull(), F.lit(ROUTE_INVALID))
-        .when(F.size(info_keys) == 0, F.lit(ROUTE_MARKER))
-        .otherwise(F.lit(ROUTE_SCAN))
-    )
+def _route_expr(info_is_empty):
+    return F.when(info_is_empty.isNull(), ROUTE_INVALID).when(info_is_empty, ROUTE_MARKER).otherwise(ROUTE_SCAN)
 
 
 def route_scan_messages(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -33,19 +29,17 @@ def route_scan_messages(lines: DataFrame, value_col: str = "value") -> DataFrame
 
     Input has ``seq`` and the raw text in ``value_col``.  Output keeps every
     input column and adds ``route``, ``task_id`` (the envelope's TaskID as
-    text, null for invalid lines) and ``envelope`` (the parsed envelope).
+    text, null for invalid lines) and ``envelope`` (the parsed envelope, null if
+    the line is not one JSON object).
     Only the shape of ``ResourceInfo`` decides the route.
     """
-    line = F.col(value_col)
-    parsed = pin_columns(
-        lines, envelope=F.from_json(line, schemas.SCAN_ENVELOPE), _line_is_object=is_json_object(line)
-    )
-    parsed = pin_columns(parsed, _info_keys=object_keys(F.col("envelope.ResourceInfo")))
-    route = _route_expr(F.col("_line_is_object"), F.col("_info_keys"))
+    parsed = pin_columns(lines, envelope=json_object(F.col(value_col), schemas.SCAN_ENVELOPE))
+    parsed = pin_columns(parsed, _info_is_empty=is_empty_object(F.col("envelope.ResourceInfo")))
+    route = _route_expr(F.col("_info_is_empty"))
     return (
         parsed.withColumn("route", route)
         .withColumn("task_id", F.when(F.col("route") != ROUTE_INVALID, F.col("envelope.TaskID")))
-        .drop("_line_is_object", "_info_keys")
+        .drop("_info_is_empty")
     )
 
 
