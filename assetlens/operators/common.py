@@ -19,6 +19,16 @@ def pin_columns(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
+def keep_whole(df: DataFrame) -> DataFrame:
+    """The same rows, for a plan that uses them several times.
+
+    Each use would otherwise lose the columns and rows that it does not need
+    far below, so that no two uses read the same shuffle and all that comes
+    before it, such as parsing, runs again for each.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that scans into far fewer partitions than there are cores.
 

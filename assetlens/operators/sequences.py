@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assetlens.operators.common import keep_whole
+
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
@@ -65,6 +67,7 @@ def previous_within(
     b = b.withColumn("_local_prev", F.lag(values).over(local)).withColumn(
         "_is_last", F.lead(F.col(order_col)).over(local).isNull()
     )
+    b = keep_whole(b)
     # Each bucket's summary is its last windowed row, so both branches read
     # one shuffle of the input instead of re-reading and re-parsing it.
     summary = b.filter("_is_last").select(*keys, "_bucket", values.alias("_v"))
@@ -101,6 +104,7 @@ def max_before(
     b = b.withColumn("_local_max", F.max(value_col).over(local)).withColumn(
         "_is_last", F.lead(F.col(order_col)).over(Window.partitionBy("_bucket").orderBy(order_col)).isNull()
     )
+    b = keep_whole(b)
     per_bucket = b.filter("_is_last").select(
         "_bucket", F.greatest("_local_max", value_col).alias("_bucket_max")
     )
@@ -167,7 +171,7 @@ def running_max_within(
     )
     ordered = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
     marks = {f"_local{i}": F.max(v).over(local) for i, v in enumerate(values)}
-    b = b.withColumns(marks | {"_is_last": F.lead(F.lit(1)).over(ordered).isNull()})
+    b = keep_whole(b.withColumns(marks | {"_is_last": F.lead(F.lit(1)).over(ordered).isNull()}))
     summary = b.filter("_is_last").select(
         *keys, "_bucket", *[F.col(f"_local{i}").alias(f"_bmax{i}") for i in range(len(values))]
     )

@@ -94,3 +94,22 @@ def test_bucket_is_the_number_of_edges_passed(spark, edges, values):
     df = spark.createDataFrame([(v,) for v in values], "v long")
     for v, b in df.select("v", bucket_of(F.col("v"), sorted(edges)).alias("b")).collect():
         assert b == sum(edge <= v for edge in edges)
+
+
+def test_rows_are_made_once_for_all_uses(spark):
+    from assetlens.operators import sequences
+
+    for step in (
+        lambda df: sequences.previous_within(df, ["k"], "t", ["v"], edges=[5]),
+        lambda df: sequences.max_before(df, "t", "v", "m", edges=[5]),
+        lambda df: sequences.running_max_within(df, ["k"], ["t"], "v", "m", "t", edges=[5]),
+    ):
+        calls = spark.sparkContext.accumulator(0)
+
+        @F.udf("long")
+        def costly(t):
+            calls.add(1)
+            return t % 7
+
+        rows = spark.range(10).select(F.lit("a").alias("k"), F.col("id").alias("t"), F.lit("x").alias("other")).withColumn("v", costly("t"))
+        assert len(step(rows).collect()) == 10 and calls.value == 10
