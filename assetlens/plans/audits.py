@@ -18,6 +18,7 @@ from assetlens.functions.text import strip_blanks
 from assetlens.operators import alarms as alarm_ops
 from assetlens.operators import changes as change_ops
 from assetlens.operators import inventory as inv_ops
+from assetlens.operators.common import keep_whole
 from assetlens.operators.quantiles import exact_quantiles
 from assetlens.operators.sequences import previous_within, running_max_within
 from assetlens.operators.traffic import later
@@ -177,6 +178,7 @@ def scan_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy(*group, "lag")
         .agg(F.count(F.lit(1)).alias("n"), F.max("days").alias("days"))
     )
+    counts = keep_whole(counts)
     totals = counts.groupBy(*group).agg(
         F.sum("n").alias("scans"),
         F.coalesce(F.sum(F.when(F.col("lag").isNull(), F.col("n"))), F.lit(0)).alias("untimed"),

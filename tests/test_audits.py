@@ -173,6 +173,13 @@ def test_scan_arrival_lag(spark, base):
     expect(rows(audits.scan_arrival_lag(spark, base)), want)
 
 
+def test_scan_arrival_lag_reads_the_messages_once(spark, small):
+    lags = audits.scan_arrival_lag(spark, small)
+    lags.collect()
+    plan = lags._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+
+
 def test_watermark_delay_sizing(spark, base):
     needed = defaultdict(list)
     for e in brute.classes(brute.parse_traffic(base)[0]):
