@@ -99,7 +99,8 @@ class MessageRouteJob:
             self.store.init_version("tasks", tasks)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        routed = scan_ops.route_scan_messages(batch).cache()
+        # Only the routes are kept: the lines are many times as long.
+        routed = scan_ops.route_scan_messages(batch).select("seq", "route", "task_id").cache()
         self.write_routes(routed, batch_id)
         if self.with_tasks:
             self.finish_tasks(routed, batch_id)
