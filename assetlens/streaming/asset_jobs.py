@@ -330,7 +330,9 @@ class ChangeSyncJob:
         self.state.init(initial)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        envelopes = change_ops.parse_envelopes(batch).cache()
+        # The batch is read for the rejects and for the changes: keeping every
+        # line and its parts in memory would cost more than reading it again.
+        envelopes = change_ops.parse_envelopes(batch)
         self.store.append("rejects", batch_id, change_ops.change_rejects(envelopes))
         typed = change_ops.type_changes(envelopes, self.row_schema, self.database, self.table)
         rows = asset_state.change_rows(typed, self.key, self.columns).where("_k is not null").cache()
@@ -339,7 +341,6 @@ class ChangeSyncJob:
         self.state.write(batch_id, asset_state.fold_state(touched, rows, self.key))
         self.state.forget(batch_id)
         rows.unpersist()
-        envelopes.unpersist()
         if self.stop_after is not None and batch_id > self.stop_after:
             raise StoppedForDrill(batch_id)
 
