@@ -21,3 +21,11 @@ def test_routing_keeps_no_lines(spark, tmp_path, kept):
 
     MessageRouteJob(spark, f"{tmp_path}/out").process(no_lines(spark), 0)
     assert kept == [["seq", "route", "task_id"]]
+
+
+def test_change_sync_keeps_no_lines(spark, tmp_path, kept):
+    from assetlens import schemas
+    from assetlens.streaming.asset_jobs import ChangeSyncJob
+
+    ChangeSyncJob(spark, f"{tmp_path}/out", "test", "user", schemas.USER_ROW, "name", ["id", "name"]).process(no_lines(spark), 0)
+    assert len(kept) == 1 and not {"value", "env"} & set(kept[0])
