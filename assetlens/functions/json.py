@@ -63,9 +63,12 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(_read_object(text, T.StructType(), lambda _: F.lit(True)), F.lit(False))
 
 
-def is_empty_object(text: Column) -> Column:
-    """Whether a JSON object has no keys; null when the text is anything but one JSON object."""
-    return F.when(is_json_object(text), text.rlike(r"^[\t\n\r ]*\{[\t\n\r ]*\}"))
+def is_empty_object(text: Column, is_object: Column | None = None) -> Column:
+    """Whether a JSON object has no keys; null when the text is anything but one JSON object.
+
+    ``is_object`` tells whether it is one, if the text has been read already.
+    """
+    return F.when(is_json_object(text) if is_object is None else is_object, text.rlike(r"^[\t\n\r ]*\{[\t\n\r ]*\}"))
 
 
 def is_json_array(text: Column) -> Column:

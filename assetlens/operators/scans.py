@@ -29,25 +29,21 @@ def route_scan_messages(lines: DataFrame, value_col: str = "value") -> DataFrame
 
     Input has ``seq`` and the raw text in ``value_col``.  Output keeps every
     input column and adds ``route``, ``task_id`` (the envelope's TaskID as
-    text, null for invalid lines) and ``envelope`` (the parsed envelope, null if
-    the line is not one JSON object).
+    text, null for invalid lines), ``envelope`` (the parsed envelope, null if
+    the line is not one JSON object) and ``payload`` (the parsed
+    ``ResourceInfo``, null if that is not one JSON object).
     Only the shape of ``ResourceInfo`` decides the route.
     """
     parsed = pin_columns(lines, envelope=json_object(F.col(value_col), schemas.SCAN_ENVELOPE))
-    parsed = pin_columns(parsed, _info_is_empty=is_empty_object(F.col("envelope.ResourceInfo")))
-    route = _route_expr(F.col("_info_is_empty"))
-    return (
-        parsed.withColumn("route", route)
-        .withColumn("task_id", F.when(F.col("route") != ROUTE_INVALID, F.col("envelope.TaskID")))
-        .drop("_info_is_empty")
-    )
+    info = F.col("envelope.ResourceInfo")
+    parsed = pin_columns(parsed, payload=json_object(info, schemas.SCAN_PAYLOAD))
+    parsed = pin_columns(parsed, route=_route_expr(is_empty_object(info, F.col("payload").isNotNull())))
+    return parsed.withColumn("task_id", F.when(F.col("route") != ROUTE_INVALID, F.col("envelope.TaskID")))
 
 
 def _parse_payload(routed: DataFrame) -> DataFrame:
-    payload = F.from_json(F.col("envelope.ResourceInfo"), schemas.SCAN_PAYLOAD)
-    with_payload = pin_columns(routed, payload=payload)
     return pin_columns(
-        with_payload,
+        routed,
         open_services=parse_components(F.col("payload.OpenServiceOfPort")),
         middleware=parse_components(F.col("payload.MessageOrientedMiddleware")),
         databases=parse_components(F.col("payload.DataBaseInfo")),
@@ -79,7 +75,7 @@ def _scan_columns(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(
         *keep,
         F.col("envelope.ResourceName").alias("resource_name"),
-        F.col("envelope.TaskID").alias("task_id"),
+        "task_id",
         F.col("envelope.ScanTime").alias("scan_time"),
         F.col("payload.DeviceIPAddress").alias("ip"),
         F.col("payload.IPAddressOwnership").alias("ip_address_ownership"),
@@ -103,6 +99,24 @@ def parse_payloads(routed: DataFrame) -> DataFrame:
     return parsed.withColumn("_complete", _complete(parsed))
 
 
+def read_messages(routed: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("seq", "received_at")) -> DataFrame:
+    """Every message in one row, for jobs that write several tables from one reading.
+
+    Has the columns to ``keep``, ``route``, ``task_id``, ``reason`` and
+    ``line`` as in :func:`scan_rejects` (null for usable messages) and the
+    columns of a typed scan.  See :func:`usable_scans` for the scans among them.
+    """
+    parsed = _parse_payload(routed)
+    reason = F.when(F.col("route") == ROUTE_INVALID, "invalid").when((F.col("route") == ROUTE_SCAN) & ~_complete(parsed), "incomplete")
+    parsed = parsed.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col(value_col)))
+    return _scan_columns(parsed, [*keep, "route", "reason", "line"])
+
+
+def usable_scans(messages: DataFrame) -> DataFrame:
+    """The typed scans among the rows of :func:`read_messages`."""
+    return messages.where((F.col("route") == ROUTE_SCAN) & F.col("reason").isNull()).drop("route", "reason", "line")
+
+
 def split_parsed(parsed: DataFrame, keep: list[str] | None = None):
     """``(scans, incomplete)`` from :func:`parse_payloads` output."""
     keep = keep or ["seq"]

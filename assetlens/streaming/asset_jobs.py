@@ -199,28 +199,26 @@ class AssetScanJob(MessageRouteJob):
             self._process(rest[1], rest[0])
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
         lines = batch.filter(F.col("_src") == "scan").drop("_src")
         change_lines = batch.filter(F.col("_src") == "change").drop("_src")
         if self.with_waits:
             self.store.append("waits", batch_id, self.gate.released_by(batch, batch_id, "scan", "change"))
 
-        routed = scan_ops.route_scan_messages(lines).cache()
-        self.write_routes(routed, batch_id)
-        parsed = scan_ops.parse_payloads(routed).cache()
-        self.store.append("scan_rejects", batch_id, scan_ops.scan_rejects(routed, parsed=parsed))
-        self.finish_tasks(routed, batch_id)
+        # Messages are read once and kept as typed rows: the lines and their
+        # parts would take many times as much memory.
+        messages = self.store.keep("batch_messages", batch_id, scan_ops.read_messages(scan_ops.route_scan_messages(lines)))
+        self.write_routes(messages, batch_id)
+        self.store.append("scan_rejects", batch_id, messages.where("reason is not null").select("seq", "line", "reason"))
+        self.finish_tasks(messages, batch_id)
 
-        scans, _ = scan_ops.split_parsed(parsed, keep=["seq", "received_at"])
-        located = geo_ops.geolocate(scans, self.ranges)
+        located = geo_ops.geolocate(scan_ops.usable_scans(messages), self.ranges)
         labeled = self.store.keep("batch_scans", batch_id, label_ops.collect_label_ids(located, self.labels.get(batch_id)))
         self.store.append("labeled_scans", batch_id, labeled_export(labeled))
 
         envelopes = change_ops.parse_envelopes(change_lines).cache()
         self.store.append("change_rejects", batch_id, change_ops.change_rejects(envelopes))
         typed = self.store.keep("batch_changes", batch_id, change_ops.type_changes(envelopes, schemas.INVENTORY, "assetdb", "assets_base"))
-        for df in (envelopes, parsed, routed, batch):
-            df.unpersist()
+        envelopes.unpersist()
 
         facts = labeled.select("seq", "received_at", "task_id", "ip", "os_info", "open_services", "label_id")
         rows = asset_state.merge_rows(asset_state.scan_rows(facts, feedback=self.feedback), asset_state.change_rows(typed))
