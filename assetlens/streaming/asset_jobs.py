@@ -388,20 +388,21 @@ class UserLookupJob:
             self._process(rest[1], rest[0])
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
         names = batch.filter(F.col("_src") == "names").drop("_src")
         changes = batch.filter(F.col("_src") == "change").drop("_src")
         records, dead = name_ops.parse_with_dead_letters(names, keep=["seq", "received_at"])
         self.store.append("dead_letters", batch_id, dead.select("seq", "line"))
+        # The steps below read names and changes several times, the lines only here.
+        records = self.store.keep("batch_names", batch_id, records)
         envelopes = change_ops.parse_envelopes(changes)
-        typed = change_ops.type_changes(envelopes, schemas.USER_ROW, "test", "user")
+        typed = self.store.keep("batch_changes", batch_id, change_ops.type_changes(envelopes, schemas.USER_ROW, "test", "user"))
         rows = asset_state.merge_rows(
             asset_state.scan_rows(records, ip_col="name", feedback=False, columns=self.COLUMNS),
             asset_state.change_rows(typed, "name", self.COLUMNS),
         )
         keys = rows.where("_k is not null").select(F.col("_k").alias("name")).distinct()
         touched = self.state.before(batch_id).join(keys, "name", "left_semi").cache()
-        edges = bucket_edges(batch.select(F.unix_micros("received_at").alias("_t")), "_t")
+        edges = bucket_edges(rows.select("_t"), "_t")
         judged, changed = asset_state.advance(touched, rows, key="name", rule_fields=[], edges=edges)
         hits = judged.filter("known").select(
             "seq", "name", F.concat(F.col("name"), F.lit(name_ops.KNOWN_SUFFIX)).alias("message")
@@ -410,7 +411,6 @@ class UserLookupJob:
         self.state.write(batch_id, changed.where("name is not null and (c is not null or w is not null)"))
         self.state.forget(batch_id)
         touched.unpersist()
-        batch.unpersist()
 
     def hits(self) -> DataFrame:
         return self.store.appended("hits", _schema(self.spark, "seq long, name string, message string"))

@@ -29,3 +29,26 @@ def test_change_sync_keeps_no_lines(spark, tmp_path, kept):
 
     ChangeSyncJob(spark, f"{tmp_path}/out", "test", "user", schemas.USER_ROW, "name", ["id", "name"]).process(no_lines(spark), 0)
     assert len(kept) == 1 and not {"value", "env"} & set(kept[0])
+
+
+def test_name_lookup_parses_lines_before_it_uses_them(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from assetlens.operators import asset_state
+    from assetlens.streaming.asset_jobs import UserLookupJob
+
+    plans, advance = [], asset_state.advance
+
+    def judge(state, rows, **options):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return advance(state, rows, **options)
+
+    monkeypatch.setattr(asset_state, "advance", judge)
+    # Made up for the test: one user, then a line with that name and one without a number.
+    change = '{"op": "c", "before": null, "after": {"id": 1, "name": "ada"}, "source": {"db": "test", "table": "user", "file": "f", "pos": 1, "row": 0}}'
+    lines = spark.createDataFrame([(1, change, "change"), (2, "ada,5", "names"), (3, "ada", "names")], "seq long, value string, _src string")
+    job = UserLookupJob(spark, f"{tmp_path}/out")
+    job._process(lines.withColumn("received_at", F.timestamp_seconds("seq")), 0)
+    assert [(r.seq, r.name) for r in job.hits().collect()] == [(2, "ada")]
+    assert [(r.seq, r.line) for r in job.dead_letters().collect()] == [(3, "ada")]
+    assert len(plans) == 1 and "from_json" not in plans[0]
